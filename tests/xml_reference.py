@@ -177,3 +177,89 @@ def catalog_relationships(docs):
                     )
                 )
     return out
+
+
+def route_page(xml, http_status):
+    """(status, error_code, message) of one landed response, by the documented rules."""
+    root = parse(xml)
+    if root is None:
+        return "malformed", None, None
+    body = child(root, "Body")
+    header = child(root, "Header")
+    fault = child(body, "Fault")
+    if fault is not None:
+        detail = child(child(fault, "Detail"), "OrganizationServiceFault")
+        if detail is not None:
+            return "fault", to_int(text(detail, "ErrorCode")), text(detail, "Message")
+        reason = child(fault, "Reason")
+        t = child(reason, "Text")
+        msg = (t.text or "") if t is not None else (reason.text or "" if reason is not None else None)
+        return "fault", -1, msg.strip() if msg is not None else None
+    if http_status is None or not (200 <= http_status <= 299):
+        return "http_error", http_status, None
+    result = child(child(body, "RetrieveMultipleResponse"), "RetrieveMultipleResult")
+    if (
+        child(header, "Action") is None
+        or child(header, "RelatesTo") is None
+        or child(result, "EntityName") is None
+        or child(result, "MoreRecords") is None
+    ):
+        return "wrong_shape", None, None
+    return "ok", None, None
+
+
+def _value(v):
+    if v is None:
+        return {"kind": "typed", "text": "", "type": "", "target": None}
+    typ = None
+    nil = None
+    for k, val in v.attrib.items():
+        if local(k) == "type":
+            typ = val
+        if local(k) == "nil":
+            nil = val
+    typ = "" if typ is None else typ.split(":", 1)[1] if ":" in typ else typ
+    if child(v, "Value") is not None:
+        return {"kind": "option", "text": text(v, "Value"), "type": typ, "target": None}
+    if child(v, "Id") is not None and child(v, "LogicalName") is not None:
+        return {"kind": "reference", "text": text(v, "Id"), "type": typ, "target": text(v, "LogicalName")}
+    if nil is not None and nil.strip().lower() in ("true", "1"):
+        return {"kind": "unset", "text": "", "type": typ, "target": None}
+    return {"kind": "typed", "text": v.text or "", "type": typ, "target": None}
+
+
+def decode_pages(rows, primary_ids):
+    """rows: dicts of response_pages; primary_ids: {(org, entity): primary id attribute}."""
+    best = {}
+    for r in rows:
+        status, _, _ = route_page(r["xml"], r["http_status"])
+        if status != "ok":
+            continue
+        key = (r["org"], r["entity"], r["shard"], r["page_no"])
+        rank = (r["fetched_at"], _neg(r["message_id"]))
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    out = []
+    for key, (_, r) in best.items():
+        root = parse(r["xml"])
+        result = child(child(child(root, "Body"), "RetrieveMultipleResponse"), "RetrieveMultipleResult")
+        for pos, e in enumerate(children(child(result, "Entities"), "Entity")):
+            attrs = {}
+            for kv in children(child(e, "Attributes"), "KeyValuePairOfstringanyType"):
+                k = text(kv, "key")
+                if k is not None:
+                    attrs[k] = _value(child(kv, "value"))
+            formatted = {}
+            for kv in children(child(e, "FormattedValues"), "KeyValuePairOfstringstring"):
+                k = text(kv, "key")
+                if k is not None:
+                    formatted[k] = text(kv, "value")
+            pk = primary_ids.get((r["org"], r["entity"]), r["entity"] + "id")
+            out.append(
+                dict(
+                    org=key[0], entity=key[1], shard=key[2], page_no=key[3], position=pos,
+                    record_id=attrs[pk]["text"] if pk in attrs else None,
+                    attrs=attrs, formatted=formatted,
+                )
+            )
+    return out
