@@ -80,13 +80,37 @@ def _fault_fields(env: Column) -> tuple[Column, Column, Column]:
     return fault.isNotNull(), code, message
 
 
-def classify_responses(pages: DataFrame) -> DataFrame:
+def _lean_schema() -> StructType:
+    """The envelope without record contents: enough to classify pages and count records."""
+    lean_result = StructType(
+        _s("EntityName", "MoreRecords", "PagingCookie", "TotalRecordCount")
+        + [StructField("Entities", StructType([StructField("Entity", ArrayType(StructType(_s("Id")))) ]))]
+    )
+    return StructType(
+        [
+            ENVELOPE_SCHEMA["Header"],
+            StructField(
+                "Body",
+                StructType(
+                    [
+                        StructField("Fault", _FAULT),
+                        StructField("RetrieveMultipleResponse", StructType([StructField("RetrieveMultipleResult", lean_result)])),
+                    ]
+                ),
+            ),
+        ]
+    )
+
+
+def classify_responses(pages: DataFrame, records: bool = True) -> DataFrame:
     """Parse every response page once and classify it.
 
     Adds ``status`` (malformed, fault, http_error, wrong_shape, ok — decided in that
-    order), ``error_code``, ``message`` and the decoded ``env``; drops ``xml``.
+    order), ``error_code``, ``message`` and the decoded ``env``; drops ``xml``. With
+    ``records=False`` the record contents are skipped, which is enough to classify
+    pages and count their records.
     """
-    parsed = parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA)
+    parsed = parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA if records else _lean_schema())
     df = pages.withColumn("_p", parsed)
     env = F.col("_p").getField("Envelope")
     header = env.getField("Header")
@@ -122,7 +146,7 @@ def classify_responses(pages: DataFrame) -> DataFrame:
 
 def route_faults(pages: DataFrame) -> DataFrame:
     """One row per landed page with its classification (repeats included)."""
-    return classify_responses(pages).select(
+    return classify_responses(pages, records=False).select(
         "org", "entity", "shard", "page_no", "message_id", "fetched_at", "status", "error_code", "message"
     )
 
@@ -187,6 +211,17 @@ def decode_pages(pages: DataFrame, entities: DataFrame) -> DataFrame:
     return explode_records(winning_fetches(classify_responses(pages)), entities)
 
 
+def count_records(pages: DataFrame) -> DataFrame:
+    """``(org, entity, count)``: records on the winning ok fetch of every page, summed.
+
+    Parses only what classification needs plus the record elements themselves.
+    """
+    winners = winning_fetches(classify_responses(pages, records=False))
+    ents = _result(F.col("env")).getField("Entities").getField("Entity")
+    n = F.when(ents.isNull(), F.lit(0)).otherwise(F.size(ents))
+    return winners.groupBy("org", "entity").agg(F.sum(n).cast("bigint").alias("count"))
+
+
 def page_summaries(classified: DataFrame) -> DataFrame:
     """Per ok fetch: its paging fields, for chain audits."""
     result = _result(F.col("env"))
@@ -206,7 +241,7 @@ def audit_page_chain(pages: DataFrame) -> DataFrame:
     message ids; the paging fields come from the winning fetch, as in decoding.
     """
     shard = ["org", "entity", "shard"]
-    ok = page_summaries(classify_responses(pages))
+    ok = page_summaries(classify_responses(pages, records=False))
     by_page = Window.partitionBy(*PAGE_KEY)
     ranked = by_page.orderBy(F.col("fetched_at").desc(), F.col("message_id").asc())
     pages_seen = (
