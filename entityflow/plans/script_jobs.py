@@ -358,3 +358,20 @@ def command_hooks(
     outcomes = apply_batch(spark, tables)
     described = outcomes.join(commands.select(*ops.KEY, "description"), ops.KEY, "left")
     return post(described)
+
+
+def encode_requests(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """The outbox of request bodies: creates, updates and deletes of valid scripts (ids
+    resolved), and associate and disassociate requests. Written as a table."""
+    from entityflow.operators.outbox import command_bodies, link_bodies
+
+    run = ScriptRun(spark, tables)
+    resolved = run.resolved()
+    changes = ops.change_commands(run.running(), resolved)
+    values = run.values(resolved).join(
+        run.checks.select(*ops.KEY, "attribute", "type", "lookup_target"), [*ops.KEY, "attribute"]
+    ).select(*ops.KEY, "attribute", "type", "text", F.col("lookup_target").alias("target"))
+    outbox = command_bodies(changes, values).unionByName(link_bodies(read_table(spark, tables, "link_requests")))
+    out = target or work_dir(spark, "outbox")
+    outbox.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

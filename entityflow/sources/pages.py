@@ -7,6 +7,8 @@ one fetch per (org, entity, shard, page_no) and exploded into one row per record
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -164,14 +166,17 @@ def _result(env: Column) -> Column:
     return env.getField("Body").getField("RetrieveMultipleResponse").getField("RetrieveMultipleResult")
 
 
-def explode_records(fetches: DataFrame, entities: DataFrame) -> DataFrame:
+def explode_records(fetches: DataFrame, entities: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Decoded fetches → one row per direct ``Entity`` child, in page order.
 
     ``entities`` is the catalog's ``(org, entity, primary_id)``; it is small and
-    broadcast, so a skewed entity never concentrates in one join task.
+    broadcast, so a skewed entity never concentrates in one join task. ``carry``
+    names fetch columns passed through to every record.
     """
+    carry = list(carry)
     recs = fetches.select(
         *PAGE_KEY,
+        *carry,
         F.posexplode(_result(F.col("env")).getField("Entities").getField("Entity")).alias("position", "e"),
     )
     attr_entries = F.transform(
@@ -190,6 +195,7 @@ def explode_records(fetches: DataFrame, entities: DataFrame) -> DataFrame:
     )
     recs = recs.select(
         *PAGE_KEY,
+        *carry,
         F.col("position").cast("int").alias("position"),
         entries_to_map(F.coalesce(entries, F.array())).alias("attrs"),
         pairs_to_map(F.coalesce(F.col("e.FormattedValues.KeyValuePairOfstringstring"), F.array())).alias("formatted"),
@@ -203,6 +209,7 @@ def explode_records(fetches: DataFrame, entities: DataFrame) -> DataFrame:
         F.try_element_at(F.col("attrs"), pk_name).getField("text").alias("record_id"),
         "attrs",
         "formatted",
+        *carry,
     )
 
 

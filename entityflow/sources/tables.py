@@ -27,3 +27,21 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table. Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read table ``name`` as a stream of landed files.
+
+    A table stored as a folder is streamed file by file as files land in it. A table
+    stored as a single file is streamed from its parent folder, filtered to that
+    file's name.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
