@@ -140,12 +140,11 @@ _FIELDS = [
 ]
 
 
-@pandas_udf(COMMAND_SCHEMA)
 def _parse_batch(commands: pd.Series) -> pd.DataFrame:
     decoder = _decoder()
     return pd.DataFrame([parse_command(t, decoder) for t in commands], columns=_FIELDS)
 
 
 def parse_commands(command: Column) -> Column:
-    """The parsed command struct of a JSON command text column."""
-    return _parse_batch(command)
+    """The parsed command struct of a JSON command text column (Arrow batches)."""
+    return pandas_udf(_parse_batch, COMMAND_SCHEMA)(command)

@@ -25,7 +25,11 @@ from entityflow.sources.records import current_records
 from entityflow.sources.tables import read_table
 
 DISPLAY_TYPES = OPTION_TYPES + ("Money", "Boolean", "DateTime")
-ORDER_BY_ID = [F.col("record_id").asc_nulls_last()]
+
+
+def order_by_id() -> list:
+    """Record id order, records without an id last."""
+    return [F.col("record_id").asc_nulls_last()]
 
 
 def scan(spark: SparkSession, tables: str, org: str, entity: str | None) -> DataFrame:
@@ -61,13 +65,13 @@ def number_records(
 ) -> DataFrame:
     """Current records numbered from ``start`` without gaps in record_id order (nulls last)."""
     recs = scan(spark, tables, org, entity).select("record_id")
-    return number_rows(recs, ORDER_BY_ID, start).select("record_id", "idx")
+    return number_rows(recs, order_by_id(), start).select("record_id", "idx")
 
 
 def drop_rows(spark: SparkSession, tables: str, org: str = "cedarprod", entity: str = "task", n: int = 100) -> DataFrame:
     """Records after the first ``n`` in record_id order."""
     recs = scan(spark, tables, org, entity).select("record_id")
-    return skip_take(recs, ORDER_BY_ID, drop=n).select("record_id", "idx")
+    return skip_take(recs, order_by_id(), drop=n).select("record_id", "idx")
 
 
 def take_rows(
@@ -75,7 +79,7 @@ def take_rows(
 ) -> DataFrame:
     """``take`` records after skipping ``drop``, in record_id order, skip applied once."""
     recs = scan(spark, tables, org, entity).select("record_id")
-    return skip_take(recs, ORDER_BY_ID, drop=drop, take=take).select("record_id", "idx")
+    return skip_take(recs, order_by_id(), drop=drop, take=take).select("record_id", "idx")
 
 
 def render_line(attributes: Sequence[dict], separator: str, filler: str) -> Column:
@@ -128,7 +132,7 @@ def export_csv(
     line = F.concat_ws(",", *[clean_text(c) for _, c in cols])
     out = target or work_dir(spark, "csv")
     path = f"{out}/{entity}.csv"
-    lines = scan(spark, tables, org, entity).orderBy(*ORDER_BY_ID).select(line.alias("value"))
+    lines = scan(spark, tables, org, entity).orderBy(*order_by_id()).select(line.alias("value"))
     write_lines(lines, path, header=",".join(n for n, _ in cols))
     return read_csv_strings(spark, path)
 
@@ -395,7 +399,7 @@ def record_processor(
     change, remove or add rows; the result is rendered as CSV lines.
     """
     recs = scan(spark, tables, org, entity)
-    indexed = skip_take(recs, ORDER_BY_ID, drop=drop, take=take)
+    indexed = skip_take(recs, order_by_id(), drop=drop, take=take)
     processed = indexed.transform(processor)
     attrs = retrievable_attributes(spark, tables, org, entity)
     return processed.select("record_id", "idx", render_line(attrs, ",", "").alias("line"), *[
