@@ -9,7 +9,7 @@ well-formed document of the wrong shape still yields the probe.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,6 +36,29 @@ def parse_xml(xml: Column, root: str, root_schema: StructType) -> Column:
     return F.from_xml(wrapped, schema, XML_OPTIONS)
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    The value is produced by a one-element generator. Filters on columns derived from
+    it cannot be pushed beneath a generator, so the optimizer never copies the parse
+    into a pushed-down predicate (which would parse every document twice).
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when the scan yields fewer partitions.
+
+    Landed XML tables are few, small files holding large texts, so a scan may give one
+    task per file; parsing then runs on too few cores. A large table already scans
+    into many partitions and is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def well_formed(xml: Column, parsed: Column) -> Column:
     """True when ``xml`` is a non-empty, well-formed document with one root element."""
     trimmed = F.regexp_replace(xml, r"^\s+|\s+$", "")

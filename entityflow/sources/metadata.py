@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from entityflow.functions.xml import parse_xml, strip_ws, xml_bool
+from entityflow.functions.xml import parse_xml, strip_ws, with_parsed, xml_bool
 
 #: Attribute types whose values are option codes with labels.
 OPTION_TYPES = ("Picklist", "State", "Status")
@@ -68,7 +68,8 @@ ENTITY_METADATA_SCHEMA = StructType(
 def parse_documents(org_metadata: DataFrame) -> DataFrame:
     """Decode every metadata row: ``(org, retrieved_at, xml, doc)``."""
     parsed = parse_xml(F.col("xml"), "EntityMetadata", ENTITY_METADATA_SCHEMA)
-    return org_metadata.select("org", "retrieved_at", "xml", parsed.getField("EntityMetadata").alias("doc"))
+    docs = with_parsed(org_metadata.select("org", "retrieved_at", "xml"), "_p", parsed)
+    return docs.select("org", "retrieved_at", "xml", F.col("_p").getField("EntityMetadata").alias("doc"))
 
 
 def current_documents(org_metadata: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from entityflow.functions.values import classify_value, entries_to_map, pairs_to_map
-from entityflow.functions.xml import parse_xml, strip_ws, well_formed, xml_bool
+from entityflow.functions.xml import parse_xml, spread, strip_ws, well_formed, with_parsed, xml_bool
 from entityflow.session import checked_broadcast
 
 
@@ -113,7 +113,7 @@ def classify_responses(pages: DataFrame, records: bool = True) -> DataFrame:
     pages and count their records.
     """
     parsed = parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA if records else _lean_schema())
-    df = pages.withColumn("_p", parsed)
+    df = with_parsed(spread(pages), "_p", parsed)
     env = F.col("_p").getField("Envelope")
     header = env.getField("Header")
     result = env.getField("Body").getField("RetrieveMultipleResponse").getField("RetrieveMultipleResult")
@@ -284,7 +284,7 @@ def audit_page_chain(pages: DataFrame) -> DataFrame:
 def decode_results(responses: DataFrame) -> DataFrame:
     """Write responses → one row per returned result pair (or one null pair when none)."""
     rows = responses.dropDuplicates()
-    parsed = rows.withColumn("_p", parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA))
+    parsed = with_parsed(rows, "_p", parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA))
     env = F.col("_p").getField("Envelope")
     header = env.getField("Header")
     result = env.getField("Body").getField("ExecuteResponse").getField("ExecuteResult")
