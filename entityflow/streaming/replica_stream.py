@@ -83,13 +83,15 @@ def start(spark: SparkSession, tables: str, root: str, max_files_per_trigger: in
     )
 
 
-def stream_replica(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+def stream_replica(
+    spark: SparkSession, tables: str, target: str | None = None, max_files_per_trigger: int = 1
+) -> DataFrame:
     """Run the stream until every landed change file is processed; return the replica.
 
     With the same ``target`` a later run resumes from its checkpoint.
     """
     root = target or work_dir(spark, "replica-stream")
-    query = start(spark, tables, root)
+    query = start(spark, tables, root, max_files_per_trigger)
     query.awaitTermination()
     columns = read_table(spark, tables, "contact_replica").columns
     snap = latest_snapshot(spark, root, columns)
