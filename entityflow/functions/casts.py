@@ -13,7 +13,6 @@ from entityflow.sources.metadata import LOOKUP_TYPES, OPTION_TYPES
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: An ISO-8601 instant with date and time; the zone is ``Z`` or an offset.
 INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 #: As above, with the zone optional (a zoneless text is read as UTC).
@@ -60,7 +59,7 @@ def convert(text: Column, attr_type: str, precision: int | None = None) -> Colum
     if target.startswith("decimal"):
         return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(target))
     if target == "double":
-        return F.when(text.rlike(DOUBLE_TEXT), text.try_cast("double"))
+        return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     if target == "boolean":
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
     if target == "timestamp":

@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entityflow.functions.casts import DECIMAL_TEXT
 from entityflow.functions.text import clean_text
 from entityflow.functions.values import has_value, last_entry
 from entityflow.operators import records as R
@@ -98,7 +99,7 @@ def render_line(attributes: Sequence[dict], separator: str, filler: str) -> Colu
 
 def render_rows(
     spark: SparkSession, tables: str, org: str = "cedarprod", entity: str = "incident",
-    separator: str = "|", filler: "str" = "\\N",
+    separator: str = "|", filler: str = "\\N",
 ) -> DataFrame:
     """Each current record as one delimited line of values."""
     attrs = retrievable_attributes(spark, tables, org, entity)
@@ -292,7 +293,7 @@ def check_constraints(spark: SparkSession, tables: str, org: str = "cedarprod")
     j = entries.join(checked_broadcast(limits), ["entity", "key"])
     n = F.length("value")
     numeric = F.col("type").isin("Integer", "BigInt", "Double", "Decimal", "Money")
-    num = F.when(F.col("value").rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), F.trim("value").try_cast("double"))
+    num = F.when(F.col("value").rlike(DECIMAL_TEXT), F.col("value").try_cast("double"))
     rules = F.array(
         F.when(F.col("max_length").isNotNull() & (n > F.col("max_length")), F.lit("max_length")),
         F.when((F.col("min_length") > 0) & (n < F.col("min_length")), F.lit("min_length")),
