@@ -48,15 +48,19 @@ def classify_value(v: Column) -> Column:
 
 
 def last_wins(entries: Column, key: str = "key") -> Column:
-    """Keep, for each non-null key, only its last entry; order is otherwise preserved."""
-    return F.filter(
-        entries,
-        lambda x, i: x.getField(key).isNotNull()
-        & F.forall(
-            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda y: ~y.getField(key).eqNullSafe(x.getField(key)),
-        ),
+    """Keep, for each non-null key, only its last entry; order is otherwise preserved.
+
+    In the reversed array an entry is kept when it is the first one with its key,
+    found with one native ``array_position`` per entry; lambdas run interpreted, so
+    a nested lambda per pair of entries would cost far more on wide records.
+    """
+    rev = F.reverse(entries)
+    keys = F.transform(rev, lambda x: x.getField(key))
+    kept = F.filter(
+        rev,
+        lambda x, i: x.getField(key).isNotNull() & (F.array_position(keys, x.getField(key)) == i + 1),
     )
+    return F.reverse(kept)
 
 
 def entries_to_map(entries: Column) -> Column:

@@ -179,20 +179,18 @@ def explode_records(fetches: DataFrame, entities: DataFrame, carry: Sequence[str
         *carry,
         F.posexplode(_result(F.col("env")).getField("Entities").getField("Entity")).alias("position", "e"),
     )
-    attr_entries = F.transform(
-        F.col("e.Attributes.KeyValuePairOfstringanyType"),
-        lambda kv: F.struct(kv.getField("key").alias("key"), classify_value(kv.getField("value")).alias("v")),
-    )
-    entries = F.transform(
-        attr_entries,
-        lambda x: F.struct(
-            x.getField("key").alias("key"),
-            x.getField("v").getField("kind").alias("kind"),
-            x.getField("v").getField("text").alias("text"),
-            x.getField("v").getField("type").alias("type"),
-            x.getField("v").getField("target").alias("target"),
-        ),
-    )
+    def entry(kv: Column) -> Column:
+        v = classify_value(kv.getField("value"))
+        return F.struct(
+            kv.getField("key").alias("key"),
+            v.getField("kind").alias("kind"),
+            v.getField("text").alias("text"),
+            v.getField("type").alias("type"),
+            v.getField("target").alias("target"),
+        )
+
+    # one lambda pass per attribute array: lambdas are evaluated without codegen
+    entries = F.transform(F.col("e.Attributes.KeyValuePairOfstringanyType"), entry)
     recs = recs.select(
         *PAGE_KEY,
         *carry,
