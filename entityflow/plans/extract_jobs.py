@@ -181,14 +181,25 @@ def export_records(records: DataFrame, attributes: Sequence[dict], target: str,
     cols = csv_columns(attributes)
     header = ",".join(n for n, _ in cols)
     line = F.concat_ws(",", *[clean_text(c) for _, c in cols]) if cols else F.lit("")
-    rows = records.count()
-    lines = records.orderBy(F.col("record_id").asc_nulls_last()).select(line.alias("value"))
+    # counted as the lines are written; the observation sits above the sort, so the
+    # range-partitioning sample job does not feed it
+    written = Observation()
+    lines = (
+        records.orderBy(F.col("record_id").asc_nulls_last())
+        .select(line.alias("value"))
+        .observe(written, F.count(F.lit(1)).alias("rows"))
+    )
     write_lines(lines, target, header=header, single_file=single_file)
-    return rows
+    return int(written.get["rows"])
 
 
 EXPORT_PATTERNS = ["account", "contact", "new_.*"]
 
+#: Columns of a quarantined page: where it belongs, the fetch, and why it was set aside.
+QUARANTINE_COLUMNS = [
+    "org", "entity", "shard", "page_no", "http_status", "fetched_at", "message_id", "status", "error_code", "message",
+]
+
 
 def export_entities_csv(
     spark: SparkSession,
@@ -199,23 +210,26 @@ def export_entities_csv(
 ) -> DataFrame:
     """Export each selected entity of an org to ``<entity>.csv``.
 
-    Pages are classified once; non-ok rows go to a quarantine table and the decoded
-    records are staged partitioned by entity, so each entity's export reads only its
-    own partition. A failing entity is reported and the others continue.
+    Each page is parsed once: one pass stages the decoded records and the quarantined
+    pages together, partitioned by status and entity. Each entity's export then reads
+    only its own ok partition, and the quarantine table is copied from the non-ok
+    partitions. A failing entity is reported and the others continue.
     """
     catalog = load_catalog(spark, tables)
     names = [r["entity"] for r in catalog_ops.select_entities(catalog, org, patterns).collect()]
     out = target or work_dir(spark, "export")
-    classified = P.classify_responses(landed_pages(spark, tables, org, names))
-    classified.where(F.col("status") != "ok").drop("env").write.mode("append").parquet(f"{out}/_quarantine")
-    decoded = P.explode_records(P.winning_fetches(classified), catalog.entities)
-    decoded.write.mode("overwrite").partitionBy("entity").parquet(f"{out}/_staged")
+    staged_all = P.decode_with_quarantine(landed_pages(spark, tables, org, names), catalog.entities)
+    staged_all.write.mode("overwrite").partitionBy("status", "entity").parquet(f"{out}/_staged")
     staged = spark.read.parquet(f"{out}/_staged")
+    staged.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS).write.mode("append").parquet(
+        f"{out}/_quarantine"
+    )
+    ok = staged.where(F.col("status") == "ok")
     results = []
     for name in sorted(names):
         try:
             attrs = catalog.entity_attributes(org, name)
-            rows = export_records(staged.where(F.col("entity") == name), attrs, f"{out}/{name}.csv")
+            rows = export_records(ok.where(F.col("entity") == name), attrs, f"{out}/{name}.csv")
             results.append((name, rows, None))
         except Exception as exc:  # one entity's failure must not stop the others
             log.warning("export of %s failed: %s", name, exc)

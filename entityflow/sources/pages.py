@@ -166,18 +166,21 @@ def _result(env: Column) -> Column:
     return env.getField("Body").getField("RetrieveMultipleResponse").getField("RetrieveMultipleResult")
 
 
-def explode_records(fetches: DataFrame, entities: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def explode_records(
+    fetches: DataFrame, entities: DataFrame, carry: Sequence[str] = (), records: Column | None = None
+) -> DataFrame:
     """Decoded fetches → one row per direct ``Entity`` child, in page order.
 
     ``entities`` is the catalog's ``(org, entity, primary_id)``; it is small and
     broadcast, so a skewed entity never concentrates in one join task. ``carry``
-    names fetch columns passed through to every record.
+    names fetch columns passed through to every record. ``records`` replaces the
+    array of ``Entity`` elements taken from ``env``.
     """
     carry = list(carry)
     recs = fetches.select(
         *PAGE_KEY,
         *carry,
-        F.posexplode(_result(F.col("env")).getField("Entities").getField("Entity")).alias("position", "e"),
+        F.posexplode(_entity_array(F.col("env")) if records is None else records).alias("position", "e"),
     )
     def entry(kv: Column) -> Column:
         v = classify_value(kv.getField("value"))
@@ -211,6 +214,35 @@ def explode_records(fetches: DataFrame, entities: DataFrame, carry: Sequence[str
     )
 
 
+def _entity_array(env: Column) -> Column:
+    return _result(env).getField("Entities").getField("Entity")
+
+
+def decode_with_quarantine(pages: DataFrame, entities: DataFrame) -> DataFrame:
+    """Decoded records and quarantined pages from one parse of each page.
+
+    One window over each page's fetches ranks ok fetches first, so its first row is the
+    winning fetch whenever the page has an ok one. The winner yields one row per record
+    (``status`` ok); every non-ok fetch yields one row with null record fields and its
+    ``status``, ``error_code`` and ``message``; other ok fetches yield nothing. Writing
+    this frame once replaces a quarantine pass and a decoding pass over the same pages.
+    """
+    classified = classify_responses(pages)
+    is_ok = F.col("status") == "ok"
+    w = Window.partitionBy(*PAGE_KEY).orderBy(is_ok.desc(), F.col("fetched_at").desc(), F.col("message_id").asc())
+    ranked = classified.withColumn("_rank", F.row_number().over(w))
+    element = ENVELOPE_SCHEMA["Body"].dataType["RetrieveMultipleResponse"].dataType
+    element = element["RetrieveMultipleResult"].dataType["Entities"].dataType["Entity"].dataType.elementType
+    records = (
+        F.when(is_ok & (F.col("_rank") == 1), _entity_array(F.col("env")))
+        # one placeholder element, so a quarantined fetch keeps one row
+        .when(~is_ok, F.array(F.lit(None).cast(element)))
+    )
+    carry = ["status", "error_code", "message", "message_id", "fetched_at", "http_status"]
+    out = explode_records(ranked, entities, carry=carry, records=records)
+    return out.withColumn("record_id", F.when(F.col("status") == "ok", F.col("record_id")))
+
+
 def decode_pages(pages: DataFrame, entities: DataFrame) -> DataFrame:
     """Landed pages → one row per record of the winning ok fetch of each page."""
     return explode_records(winning_fetches(classify_responses(pages)), entities)

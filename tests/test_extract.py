@@ -222,3 +222,17 @@ def test_export_entities_writes_one_file_per_entity(spark, world, scratch):
             lines = f.read().rstrip("\n").split("\n")
         assert len(lines) == r.rows + 1
         assert lines[0].split(",") == sorted(lines[0].split(","))
+
+
+def test_export_quarantines_every_bad_fetch_of_its_entities(spark, world, scratch):
+    tables, cat, pages, _, _ = world
+    names = set(selected(cat, "alderprod", extract_jobs.EXPORT_PATTERNS))
+    extract_jobs.export_entities_csv(spark, tables, target=scratch)
+    expected = []
+    for p in pages:
+        if p["org"] == "alderprod" and p["entity"] in names:
+            status, code, message = ref.route_page(p["xml"], p["http_status"])
+            if status != "ok":
+                expected.append(dict(message_id=p["message_id"], status=status, error_code=code, message=message))
+    got = spark.read.parquet(f"{scratch}/_quarantine").select("message_id", "status", "error_code", "message")
+    assert_same_bag(got.collect(), expected)

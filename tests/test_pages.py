@@ -33,3 +33,19 @@ def test_decode_pages_match_reference(landed):
     actual = P.decode_pages(pages, catalog.entities).collect()
     assert len(actual) == len(expected)
     assert_same_bag(actual, expected)
+
+
+def test_single_pass_staging_equals_decode_and_routing(landed):
+    catalog, pages, _ = landed
+    staged = P.decode_with_quarantine(pages, catalog.entities).cache()
+    record_cols = ["org", "entity", "shard", "page_no", "position", "record_id", "attrs", "formatted"]
+    assert_same_bag(
+        staged.where("status = 'ok'").select(*record_cols).collect(),
+        [r.asDict() for r in P.decode_pages(pages, catalog.entities).select(*record_cols).collect()],
+    )
+    route_cols = ["message_id", "status", "error_code", "message"]
+    assert_same_bag(
+        staged.where("status != 'ok'").select(*route_cols).collect(),
+        [r.asDict() for r in P.route_faults(pages).where("status != 'ok'").select(*route_cols).collect()],
+    )
+    assert staged.where("status != 'ok' and record_id is not null").count() == 0
