@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from entityflow.functions.casts import DECIMAL_TEXT
@@ -19,7 +19,7 @@ from entityflow.operators import records as R
 from entityflow.operators.numbering import number_rows, skip_take
 from entityflow.operators.typed import RECORD_ARRAYS, to_typed
 from entityflow.plans.catalog_jobs import load_catalog
-from entityflow.plans.sinks import read_csv_strings, write_lines
+from entityflow.plans.sinks import ordered_part_names, read_csv_strings, write_lines
 from entityflow.session import checked_broadcast, work_dir
 from entityflow.sources.metadata import LOOKUP_TYPES, OPTION_TYPES, retrievable
 from entityflow.sources.records import current_records
@@ -138,6 +138,33 @@ def export_csv(
     return read_csv_strings(spark, path)
 
 
+def export_parts_csv(
+    spark: SparkSession, tables: str, org: str = "cedarprod", entity: str = "contact", target: str | None = None
+) -> DataFrame:
+    """Write one entity's CSV as a folder of ordered part files behind a header part.
+
+    The same lines as :func:`export_csv`, but no single writer joins them: part files
+    in name order, header first, concatenate to the CSV file. This is the form for
+    exports too large for one output stream. Returns ``(entity, folder, parts, rows)``.
+    """
+    cols = flattened_text_columns(retrievable_attributes(spark, tables, org, entity))
+    line = F.concat_ws(",", *[clean_text(c) for _, c in cols])
+    out = target or work_dir(spark, "csv-parts")
+    folder = f"{out}/{entity}.csv.d"
+    written = Observation()
+    lines = (
+        scan(spark, tables, org, entity)
+        .orderBy(*order_by_id())
+        .select(line.alias("value"))
+        .observe(written, F.count(F.lit(1)).alias("rows"))
+    )
+    write_lines(lines, folder, header=",".join(n for n, _ in cols), single_file=False)
+    parts = len(ordered_part_names(spark, folder))
+    return spark.createDataFrame(
+        [(entity, folder, parts, int(written.get["rows"]))], "entity string, folder string, parts int, rows bigint"
+    )
+
+
 # ------------------------------------------------------------------ filters
 
 FILTER_AS_OF = datetime(2026, 5, 20, 12, 0, tzinfo=timezone.utc)

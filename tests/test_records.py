@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entityflow.plans import record_jobs as jobs
+from entityflow.plans.sinks import ordered_part_names, write_lines
 from entityflow.sources.metadata import Catalog
 from entityflow.sources.tables import read_table
 from tests.helpers import assert_same_bag
@@ -287,3 +288,26 @@ def test_counts_are_stable_across_partitionings(spark, world):
         assert sorted(i for _, i in results[0]) == list(range(len(cur["task"])))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_export_parts_join_to_the_single_file(spark, world, scratch):
+    tables = world[0]
+    jobs.export_csv(spark, tables, target=scratch)
+    summary = jobs.export_parts_csv(spark, tables, target=scratch).first()
+    with open(f"{scratch}/contact.csv", "rb") as f:
+        single = f.read()
+    names = ordered_part_names(spark, summary.folder)
+    assert len(names) == summary.parts
+    joined = b"".join(open(n.removeprefix("file:"), "rb").read() for n in names)
+    assert joined == single
+    assert summary.rows == single.count(b"\n") - 1
+
+
+def test_write_lines_parts_keep_order_with_empty_partitions(spark, scratch):
+    lines = spark.range(0, 50, 1, 7).where("id % 3 = 0 or id > 40").selectExpr("cast(id as string) as value")
+    lines = lines.repartitionByRange(12, "value").sortWithinPartitions("value")
+    folder = f"{scratch}/parts"
+    write_lines(lines, folder, header="id", single_file=False)
+    text = b"".join(open(n.removeprefix("file:"), "rb").read() for n in ordered_part_names(spark, folder))
+    expected = ["id"] + sorted(str(i) for i in range(50) if i % 3 == 0 or i > 40)
+    assert text.decode("utf-8").split("\n")[:-1] == expected
