@@ -153,6 +153,34 @@ def delete_records(spark: SparkSession, tables: str) -> DataFrame:
     return deletes.join(run.base_ids(), ["entity", "record_id"], "left_semi").select("entity", "record_id").distinct()
 
 
+def contested_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Records that commands of more than one valid script change in the same run.
+
+    Their final state depends on the order the scripts run in, so they are the ones to
+    review before reordering or splitting a run. One row per record: entity, record_id,
+    scripts (distinct scripts changing it), commands, first_script, last_script and the
+    sorted actions used. Two aggregation levels, each combined map-side, so a record
+    touched by very many commands never gathers them in one task.
+    """
+    run = ScriptRun(spark, tables)
+    changes = ops.change_commands(run.running(), run.resolved()).where(F.col("record_id").isNotNull())
+    per_script = changes.groupBy("entity", "record_id", "script_id").agg(
+        F.count(F.lit(1)).alias("commands"),
+        F.collect_set("action").alias("actions"),
+    )
+    per_record = per_script.groupBy("entity", "record_id").agg(
+        F.count(F.lit(1)).alias("scripts"),
+        F.sum("commands").alias("commands"),
+        F.min("script_id").alias("first_script"),
+        F.max("script_id").alias("last_script"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("actions")))).alias("actions"),
+    )
+    return per_record.where(F.col("scripts") >= 2).select(
+        "entity", "record_id", F.col("scripts").cast("bigint"), F.col("commands").cast("bigint"),
+        "first_script", "last_script", "actions",
+    )
+
+
 def write_snapshot(run: ScriptRun, final: DataFrame, target: str) -> None:
     """Next snapshot of every touched entity: untouched current records plus the final
     state of touched ones (deleted records removed), partitioned by entity."""

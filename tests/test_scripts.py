@@ -133,3 +133,31 @@ def test_create_update_delete_records(spark, world):
         [dict(entity=k[0], record_id=k[1], attribute=k[2], text=v) for k, v in updates.items()],
     )
     assert_same_bag(jobs.delete_records(spark, tables).collect(), [dict(entity=e, record_id=r) for e, r in deletes])
+
+
+def test_contested_records_equal_a_per_record_tally(spark, world):
+    tables, rcat, validated, _ = world
+    by_script = {}
+    for k in sorted(validated):
+        c = validated[k]
+        if c["outcome"] == "ok" and c["script_valid"]:
+            by_script.setdefault(k[0], []).append(c)
+    tally = {}
+    for sid, cmds in by_script.items():
+        ids, _, _ = ref.resolve_script(cmds, rcat)
+        for c in cmds:
+            if c["action"] not in ("create", "update", "delete") or ids.get(c["seq"]) is None:
+                continue
+            t = tally.setdefault((c["entity"], ids[c["seq"]]), {"scripts": set(), "commands": 0, "actions": set()})
+            t["scripts"].add(sid)
+            t["commands"] += 1
+            t["actions"].add(c["action"])
+    expected = [
+        dict(
+            entity=k[0], record_id=k[1], scripts=len(t["scripts"]), commands=t["commands"],
+            first_script=min(t["scripts"]), last_script=max(t["scripts"]), actions=sorted(t["actions"]),
+        )
+        for k, t in tally.items()
+        if len(t["scripts"]) >= 2
+    ]
+    assert_same_bag(jobs.contested_records(spark, tables).collect(), expected)
