@@ -80,3 +80,34 @@ def late_rows(changes: DataFrame, replica_latest: DataFrame, key: str = "contact
     return rows.join(checked_broadcast(current), key).where(F.col("ts") < F.col("replica_ts")).select(
         "change_seq", "change_file", key, "ts", "replica_ts"
     )
+
+
+def version_conflicts(changes: DataFrame, columns: Sequence[str], key: str = "contactid") -> DataFrame:
+    """Versions of a contact that change rows give different contents.
+
+    Rows of one contact with the same ``ts`` but different ``columns`` tie on time, so
+    the refresh keeps the one with the larger ``change_seq``: feed order alone decides.
+    One row per such (key, ts): ``contents`` (distinct contents), ``first_seq``,
+    ``last_seq`` (the row the refresh keeps) and ``columns`` (those that differ, in
+    table order). Exact repeats collapse in the first aggregation; every aggregate
+    combines map-side, so a very busy contact is summed in pieces.
+    """
+    data = [c for c in columns if c != key]
+    rows = changes.select(key, version_ts().alias("ts"), *data, "change_seq")
+    contents = rows.groupBy(key, "ts", *data).agg(
+        F.min("change_seq").alias("first_seq"), F.max("change_seq").alias("last_seq")
+    )
+    n = F.count(F.lit(1))
+    differs = {
+        c: F.coalesce(F.min(c) != F.max(c), F.lit(False)) | ((F.count(c) > 0) & (F.count(c) < n))
+        for c in data
+    }
+    per_version = contents.groupBy(key, "ts").agg(
+        n.alias("contents"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.filter(F.array(*[F.when(d, F.lit(c)) for c, d in differs.items()]), lambda x: x.isNotNull()).alias("columns"),
+    )
+    return per_version.where(F.col("contents") > 1).select(
+        key, "ts", F.col("contents").cast("bigint"), "first_seq", "last_seq", "columns"
+    )

@@ -198,3 +198,27 @@ SELECT c.record_id, c.owner_id, o.owner_name FROM (
   FROM (SELECT record_id, list_filter(attributes, lambda e: e.key = 'ownerid')[-1] AS o FROM cur WHERE entity = 'contact')
 ) c LEFT JOIN owners o USING (owner_id)
 """
+
+
+def _differs(column: str) -> str:
+    """The column's name when its values (null counted as a value) are not all equal."""
+    return (
+        f"CASE WHEN count(DISTINCT {column}) + max(CASE WHEN {column} IS NULL THEN 1 ELSE 0 END) > 1 "
+        f"THEN '{column}' END"
+    )
+
+
+_DATA_COLUMNS = [c.strip() for c in _CHANGE_COLUMNS.split(",")][1:]
+
+VERSION_CONFLICTS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT contactid, coalesce(modifiedon, createdon) AS ts, {", ".join(_DATA_COLUMNS)}, change_seq
+  FROM contact_changes
+), contents AS (
+  SELECT contactid, ts, {", ".join(_DATA_COLUMNS)}, min(change_seq) AS first_seq, max(change_seq) AS last_seq
+  FROM c GROUP BY ALL
+)
+SELECT contactid, ts, count(*) AS contents, min(first_seq) AS first_seq, max(last_seq) AS last_seq,
+       list_filter([{", ".join(_differs(c) for c in _DATA_COLUMNS)}], lambda x: x IS NOT NULL) AS columns
+FROM contents GROUP BY contactid, ts HAVING count(*) > 1
+"""

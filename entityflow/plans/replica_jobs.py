@@ -74,3 +74,11 @@ def late_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Change rows carrying a version older than the replica's."""
     replica, changes, _ = replica_inputs(spark, tables)
     return ops.late_rows(changes, ops.latest_replica(replica))
+
+
+def version_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Contact versions (same modified time) that change rows give different contents:
+    the cases where the refresh's winner rests on feed order, listed with the columns
+    that disagree."""
+    _, changes, columns = replica_inputs(spark, tables)
+    return ops.version_conflicts(changes, [c for c in columns if c != "auto_id"])

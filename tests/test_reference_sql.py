@@ -26,6 +26,7 @@ CASES = {
     "apply_link_requests": (link_jobs.apply_link_requests, record_sql.APPLY_LINK_REQUESTS_SQL),
     "detect_deleted_records": (replica_jobs.detect_deleted_records, record_sql.DETECT_DELETED_RECORDS_SQL),
     "late_changes": (replica_jobs.late_changes, record_sql.LATE_CHANGES_SQL),
+    "version_conflicts": (replica_jobs.version_conflicts, record_sql.VERSION_CONFLICTS_SQL),
     "refresh_replica": (replica_jobs.refresh_replica, record_sql.REFRESH_REPLICA_SQL),
     "stream_replica": (replica_stream.stream_replica, record_sql.STREAM_REPLICA_SQL),
     "retrieve_by_reference": (record_jobs.retrieve_by_reference, record_sql.RETRIEVE_BY_REFERENCE_SQL),
