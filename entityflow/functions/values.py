@@ -7,6 +7,8 @@ A value is ``struct<kind, text, type, target>`` with ``kind`` one of ``typed``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,12 +49,18 @@ def classify_value(v: Column) -> Column:
     return F.struct(kind.alias("kind"), text.alias("text"), t.alias("type"), target.alias("target"))
 
 
+def unique_keys(keys: Column) -> Column:
+    """Whether an array of keys holds no null and no repeated key (native, no lambda)."""
+    return F.size(F.array_distinct(F.array_compact(keys))) == F.size(keys)
+
+
 def last_wins(entries: Column, key: str = "key") -> Column:
     """Keep, for each non-null key, only its last entry; order is otherwise preserved.
 
-    In the reversed array an entry is kept when it is the first one with its key,
-    found with one native ``array_position`` per entry; lambdas run interpreted, so
-    a nested lambda per pair of entries would cost far more on wide records.
+    Lambdas run interpreted, so the usual case, keys already non-null and distinct, is
+    found natively (a field of an array of structs is a native array) and returned as
+    it is. Otherwise, in the reversed array an entry is kept when it is the first one
+    with its key, found with one native ``array_position`` per entry.
     """
     rev = F.reverse(entries)
     keys = F.transform(rev, lambda x: x.getField(key))
@@ -60,14 +68,24 @@ def last_wins(entries: Column, key: str = "key") -> Column:
         rev,
         lambda x, i: x.getField(key).isNotNull() & (F.array_position(keys, x.getField(key)) == i + 1),
     )
-    return F.reverse(kept)
+    return F.when(unique_keys(entries.getField(key)), entries).otherwise(F.reverse(kept))
+
+
+def keyed_map(
+    pairs: Column, key: str = "key", value: str = "value", convert: Callable[[Column], Column] | None = None
+) -> Column:
+    """``array<struct<key, value>>`` → ``map<key, value>``, last key wins; ``convert``
+    maps each kept value (the only lambda pass when keys are already distinct)."""
+    kept = last_wins(pairs, key)
+    values = kept.getField(value)
+    return F.map_from_arrays(kept.getField(key), values if convert is None else F.transform(values, convert))
 
 
 def entries_to_map(entries: Column) -> Column:
     """``array<struct<key, kind, text, type, target>>`` → ``map<key, value>``, last key wins."""
     kept = last_wins(entries)
     return F.map_from_arrays(
-        F.transform(kept, lambda e: e.getField("key")),
+        kept.getField("key"),
         F.transform(
             kept,
             lambda e: F.struct(
@@ -82,10 +100,7 @@ def entries_to_map(entries: Column) -> Column:
 
 def pairs_to_map(pairs: Column, key: str = "key", value: str = "value") -> Column:
     """``array<struct<key, value>>`` → ``map<string, string>``, last key wins."""
-    kept = last_wins(pairs, key)
-    return F.map_from_arrays(
-        F.transform(kept, lambda e: e.getField(key)), F.transform(kept, lambda e: e.getField(value))
-    )
+    return keyed_map(pairs, key, value)
 
 
 def last_entry(entries: Column, name: str) -> Column:

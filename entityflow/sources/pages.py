@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from entityflow.functions.values import classify_value, entries_to_map, pairs_to_map
+from entityflow.functions.values import classify_value, keyed_map, pairs_to_map
 from entityflow.functions.xml import parse_xml, spread, strip_ws, well_formed, with_parsed, xml_bool
 from entityflow.session import checked_broadcast
 
@@ -182,23 +182,14 @@ def explode_records(
         *carry,
         F.posexplode(_entity_array(F.col("env")) if records is None else records).alias("position", "e"),
     )
-    def entry(kv: Column) -> Column:
-        v = classify_value(kv.getField("value"))
-        return F.struct(
-            kv.getField("key").alias("key"),
-            v.getField("kind").alias("kind"),
-            v.getField("text").alias("text"),
-            v.getField("type").alias("type"),
-            v.getField("target").alias("target"),
-        )
-
-    # one lambda pass per attribute array: lambdas are evaluated without codegen
-    entries = F.transform(F.col("e.Attributes.KeyValuePairOfstringanyType"), entry)
+    # lambdas are evaluated without codegen: on records without repeated keys, the
+    # value classification is the only lambda pass
+    pairs = F.coalesce(F.col("e.Attributes.KeyValuePairOfstringanyType"), F.array())
     recs = recs.select(
         *PAGE_KEY,
         *carry,
         F.col("position").cast("int").alias("position"),
-        entries_to_map(F.coalesce(entries, F.array())).alias("attrs"),
+        keyed_map(pairs, convert=classify_value).alias("attrs"),
         pairs_to_map(F.coalesce(F.col("e.FormattedValues.KeyValuePairOfstringstring"), F.array())).alias("formatted"),
     )
     pk = checked_broadcast(entities.select("org", "entity", "primary_id"))

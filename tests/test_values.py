@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from entityflow.functions.values import last_wins, pairs_to_map
+from entityflow.functions.values import keyed_map, last_wins, pairs_to_map
 
 
 def python_last_wins(entries):
@@ -41,3 +41,25 @@ def test_pairs_to_map_keeps_last_value(spark):
     )
     m = df.select(pairs_to_map(F.col("entries")).alias("m")).first()["m"]
     assert m == {"b": "2", "a": "3"}
+
+
+def test_keyed_map_converts_kept_values_on_both_paths(spark):
+    rows = [
+        (0, [("a", "1"), ("b", "2")]),
+        (1, [("a", "1"), ("b", "2"), ("a", "3")]),
+        (2, [("a", "1"), None, ("b", "2")]),
+        (3, [(None, "1"), ("b", "2")]),
+        (4, []),
+        (5, None),
+    ]
+    df = spark.createDataFrame(rows, "id int, entries array<struct<key:string,value:string>>")
+    out = df.select("id", keyed_map(F.col("entries"), convert=lambda v: F.concat(v, F.lit("!"))).alias("m"))
+    got = {r["id"]: r["m"] for r in out.collect()}
+    assert got == {
+        0: {"a": "1!", "b": "2!"},
+        1: {"b": "2!", "a": "3!"},
+        2: {"a": "1!", "b": "2!"},
+        3: {"b": "2!"},
+        4: {},
+        5: None,
+    }
