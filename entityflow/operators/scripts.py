@@ -363,7 +363,7 @@ def stop_at_first_failure(
         if callback_failures is not None:
             failing = failing.unionByName(callback_failures(effective).select("script_id", "seq"))
         new_stops = cut_lineage(failing.groupBy("script_id").agg(F.min("seq").alias("stopped_at")))
-        if stops is not None and _same_rows(stops, new_stops):
+        if stops is not None and _same_stops(stops, new_stops):
             break
         stops = new_stops
         effective = cut_lineage(
@@ -375,8 +375,12 @@ def stop_at_first_failure(
     return cut_lineage(judged), stops
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+def _same_stops(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two stop tables (one row per script) agree, in one job."""
+    x = a.select("script_id", F.col("stopped_at").alias("_a"))
+    y = b.select("script_id", F.col("stopped_at").alias("_b"))
+    differ = x.join(y, "script_id", "full").where(~F.col("_a").eqNullSafe(F.col("_b")))
+    return differ.limit(1).count() == 0
 
 
 def final_records(effective: DataFrame, values: DataFrame, base: DataFrame) -> DataFrame:
