@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entityflow.operators import replica as ops
 from entityflow.operators.numbering import number_rows
-from entityflow.operators.typed import RECORD_ARRAYS, to_typed
+from entityflow.operators.typed import RECORD_ARRAYS, REJECTS, rejects_of, typed_with_rejects
 from entityflow.plans.catalog_jobs import load_catalog
 from entityflow.session import work_dir
 from entityflow.sources.keys import read_keys
@@ -25,12 +25,13 @@ def load_replica(
     attrs = load_catalog(spark, tables).entity_attributes(org, entity)
     recs = current_records(read_table(spark, tables, "entity_records"), org, entity)
     one_each = recs.where(F.col("record_id").isNotNull()).dropDuplicates(["record_id"])
-    typed, rejects = to_typed(one_each, attrs, RECORD_ARRAYS)
-    numbered = number_rows(typed, [F.col("record_id")], start=start, name="auto_id")
-    replica = numbered.drop("record_id")
+    # the numbering materialises its input once; the table and the rejects both read it
+    both = typed_with_rejects(one_each, attrs, RECORD_ARRAYS)
+    numbered = number_rows(both, [F.col("record_id")], start=start, name="auto_id")
+    replica = numbered.drop("record_id", REJECTS)
     out = target or work_dir(spark, f"replica-{entity}")
     replica.write.mode("overwrite").parquet(f"{out}/table")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects_of(numbered).write.mode("overwrite").parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/table")
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entityflow.plans import record_jobs as jobs
+from entityflow.plans import replica_jobs
 from entityflow.plans.sinks import ordered_part_names, write_lines
 from entityflow.sources.metadata import Catalog
 from entityflow.sources.tables import read_table
@@ -176,26 +177,49 @@ def _convert(text, typ, precision):
     return text, False
 
 
+def typed_row(r, attrs, entity):
+    row = {}
+    for a in retrievable(attrs, entity):
+        if a["type"] == "Virtual":
+            continue
+        e = last(r["attributes"], a["attribute"])
+        text = e["text"] if e is not None and e["kind"] != "unset" else None
+        row[a["attribute"]] = _convert(text, a["type"], a["precision"])[0]
+        if a["type"] in ("Lookup", "Customer", "Owner"):
+            row[a["attribute"] + "_target"] = e["target"] if text is not None and e["kind"] == "reference" else None
+        if a["type"] in ("Picklist", "State", "Status"):
+            row[a["attribute"] + "_label"] = display(r, a["attribute"])
+    return row
+
+
 def test_cast_attributes(spark, world):
     tables, attrs, _, cur = world
-    expected = []
-    for r in cur["contact"]:
-        row = {}
-        for a in retrievable(attrs, "contact"):
-            if a["type"] == "Virtual":
-                continue
-            e = last(r["attributes"], a["attribute"])
-            text = e["text"] if e is not None and e["kind"] != "unset" else None
-            row[a["attribute"]] = _convert(text, a["type"], a["precision"])[0]
-            if a["type"] in ("Lookup", "Customer", "Owner"):
-                row[a["attribute"] + "_target"] = e["target"] if text is not None and e["kind"] == "reference" else None
-            if a["type"] in ("Picklist", "State", "Status"):
-                row[a["attribute"] + "_label"] = display(r, a["attribute"])
-        expected.append(row)
+    expected = [typed_row(r, attrs, "contact") for r in cur["contact"]]
     df = jobs.cast_attributes(spark, tables)
     assert_same_bag(df.collect(), expected, df.columns)
 
 
+def test_load_replica_numbers_one_typed_row_per_id(spark, world, scratch):
+    tables, attrs, _, cur = world
+    candidates = {}
+    for r in cur["contact"]:
+        if r["record_id"] is not None:
+            candidates.setdefault(r["record_id"], []).append(typed_row(r, attrs, "contact"))
+    df = replica_jobs.load_replica(spark, tables, start=5, target=scratch)
+    names = sorted(candidates[next(iter(candidates))][0])
+    assert df.columns == [*names, "auto_id"]
+    rows = [r.asDict() for r in df.collect()]
+    ids = sorted(candidates)
+    assert sorted(r["auto_id"] for r in rows) == list(range(5, 5 + len(ids)))
+    for r in rows:
+        rid = ids[r["auto_id"] - 5]
+        got = {k: v for k, v in r.items() if k != "auto_id"}
+        assert any(got == c for c in candidates[rid]), rid
+    by_id = {r["contactid"]: r for r in rows}
+    for rej in spark.read.parquet(f"{scratch}/rejects").collect():
+        assert by_id[rej.record_id][rej.attribute] is None
+
+
 def test_check_constraints(spark, world):
     tables, attrs, _, cur = world
     limits = {(a["entity"], a["attribute"]): a for a in attrs}
