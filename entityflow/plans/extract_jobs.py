@@ -7,6 +7,7 @@ one entity parses only that entity's pages.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -207,14 +208,19 @@ def export_entities_csv(
     org: str = "alderprod",
     patterns: Sequence[str] = EXPORT_PATTERNS,
     target: str | None = None,
+    in_flight: int = 2,
 ) -> DataFrame:
     """Export each selected entity of an org to ``<entity>.csv``.
 
     Each page is parsed once: one pass stages the decoded records and the quarantined
     pages together, partitioned by status and entity. Each entity's export then reads
     only its own ok partition, and the quarantine table is copied from the non-ok
-    partitions. A failing entity is reported and the others continue.
+    partitions. ``in_flight`` entity exports (1 to 16) are submitted at once from
+    driver threads, so one export's single-file join overlaps the next one's write.
+    A failing entity is reported and the others continue.
     """
+    if not 1 <= in_flight <= 16:
+        raise ValueError(f"in_flight must be between 1 and 16, not {in_flight}")
     catalog = load_catalog(spark, tables)
     names = [r["entity"] for r in catalog_ops.select_entities(catalog, org, patterns).collect()]
     out = target or work_dir(spark, "export")
@@ -225,15 +231,17 @@ def export_entities_csv(
         f"{out}/_quarantine"
     )
     ok = staged.where(F.col("status") == "ok")
-    results = []
-    for name in sorted(names):
+
+    def export_one(name: str) -> tuple[str, int | None, str | None]:
         try:
             attrs = catalog.entity_attributes(org, name)
-            rows = export_records(ok.where(F.col("entity") == name), attrs, f"{out}/{name}.csv")
-            results.append((name, rows, None))
+            return name, export_records(ok.where(F.col("entity") == name), attrs, f"{out}/{name}.csv"), None
         except Exception as exc:  # one entity's failure must not stop the others
             log.warning("export of %s failed: %s", name, exc)
-            results.append((name, None, str(exc)[:1000]))
+            return name, None, str(exc)[:1000]
+
+    with ThreadPoolExecutor(max_workers=in_flight) as pool:
+        results = list(pool.map(export_one, sorted(names)))
     return spark.createDataFrame(results, "entity string, rows bigint, error string")
 
 
