@@ -17,7 +17,7 @@ from entityflow.functions.text import clean_text
 from entityflow.functions.values import has_value
 from entityflow.operators import catalog as catalog_ops
 from entityflow.operators.numbering import number_rows
-from entityflow.operators.typed import RECORD_MAPS, to_typed
+from entityflow.operators.typed import RECORD_MAPS, REJECTS, rejects_of, typed_with_rejects
 from entityflow.plans.catalog_jobs import load_catalog
 from entityflow.plans.sinks import read_csv_strings, write_lines
 from entityflow.session import work_dir
@@ -295,12 +295,20 @@ def classify_values(spark: SparkSession, tables: str) -> DataFrame:
 def flatten_pages_to_table(
     spark: SparkSession, tables: str, org: str = "alderprod", entity: str = "contact", rejects: str | None = None
 ) -> DataFrame:
-    """One entity's landed pages as a typed wide table; conversion rejects are written."""
+    """One entity's landed pages as a typed wide table; conversion rejects are written.
+
+    The pages are decoded and converted once: the typed rows, each carrying its
+    rejects, are staged, and both the table and the reject rows read the staged copy.
+    """
     catalog = load_catalog(spark, tables)
     recs = entity_records(spark, tables, org, entity, catalog)
-    typed, rej = to_typed(recs, catalog.entity_attributes(org, entity), RECORD_MAPS, keys=["shard", "page_no", "position"])
-    rej.write.mode("overwrite").parquet(rejects or work_dir(spark, "rejects"))
-    return typed
+    keys = ["shard", "page_no", "position"]
+    both = typed_with_rejects(recs, catalog.entity_attributes(org, entity), RECORD_MAPS, keys=keys)
+    staging = work_dir(spark, f"flat-{entity}")
+    both.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    rejects_of(staged).write.mode("overwrite").parquet(rejects or work_dir(spark, "rejects"))
+    return staged.drop("record_id", REJECTS)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

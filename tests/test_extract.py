@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from entityflow.operators.typed import RECORD_MAPS, to_typed
 from entityflow.plans import catalog_jobs, extract_jobs
 from entityflow.sources.metadata import Catalog
 from entityflow.sources.tables import read_table
@@ -236,3 +237,22 @@ def test_export_quarantines_every_bad_fetch_of_its_entities(spark, world, scratc
                 expected.append(dict(message_id=p["message_id"], status=status, error_code=code, message=message))
     got = spark.read.parquet(f"{scratch}/_quarantine").select("message_id", "status", "error_code", "message")
     assert_same_bag(got.collect(), expected)
+
+
+def test_flatten_pages_equals_a_direct_conversion(spark, world, scratch):
+    tables = world[0]
+    catalog = catalog_jobs.load_catalog(spark, tables)
+    recs = extract_jobs.entity_records(spark, tables, "alderprod", "contact", catalog)
+    keys = ["shard", "page_no", "position"]
+    direct, direct_rejects = to_typed(recs, catalog.entity_attributes("alderprod", "contact"), RECORD_MAPS, keys=keys)
+    flat = extract_jobs.flatten_pages_to_table(spark, tables, rejects=f"{scratch}/rejects")
+    assert flat.columns == direct.columns
+    assert_same_bag(flat.collect(), [r.asDict() for r in direct.collect()], flat.columns)
+    written = spark.read.parquet(f"{scratch}/rejects")
+    assert_same_bag(written.collect(), [r.asDict() for r in direct_rejects.collect()], written.columns)
+    ids = catalog.primary_id("alderprod", "contact")
+    by_id = {}
+    for r in flat.collect():
+        by_id.setdefault(r[ids], []).append(r)
+    for rej in written.collect():
+        assert all(row[rej.attribute] is None for row in by_id[rej.record_id])
