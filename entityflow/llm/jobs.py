@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import decontamination, pieces, simhash
+from entityflow.llm import decontamination, pieces, quality, simhash
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -16,6 +16,26 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training: its id's CRC-32 falls into ``fold`` of ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def quality_network(spark: SparkSession, tables_dir: str) -> quality.Network:
+    """The quality network, trained on labelled documents outside the held-out fifth."""
+    labels = _table(spark, tables_dir, "labels").where(~held_out(5, 0)).select("doc_id", F.col("quality").alias("good"))
+    return quality.train_network(_table(spark, tables_dir, "documents"), labels)
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability that its text is good, and 1 where that is high enough to keep it."""
+    network = quality_network(spark, tables_dir)
+    scored = _table(spark, tables_dir, "documents").select(
+        "doc_id", held_out(5, 0).alias("held_out"), quality.quality_score(F.col("text"), network).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= quality.BAD_BELOW).cast("int"))
+
+
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those covered by benchmark passages, and a digest of the items found."""
     docs = _table(spark, tables_dir, "documents")
