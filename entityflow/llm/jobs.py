@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import decontamination, pieces, quality, simhash
+from entityflow.llm import decontamination, pieces, quality, repeats, simhash
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -58,6 +58,18 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much of it repeats earlier documents, and a digest of the bytes that stay."""
+    cut = repeats.without_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.coalesce(F.octet_length("text") - F.octet_length("cut.kept"), F.lit(0)).cast("long").alias("n_removed"),
+        F.size("cut.spans").cast("long").alias("n_spans"),
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
+    )
+
+
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number and digest of its SentencePiece ids, and a digest of the text decoded from them."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
