@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document is kept from training: its id's CRC-32 falls into ``fold`` of ``folds``."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -71,12 +77,25 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document: number and digest of its SentencePiece ids, and a digest of the text decoded from them."""
-    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    encoded = _table(spark, tables_dir, "documents").select("doc_id", pieces.encode_pieces(F.col("text"), model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"),
-    )
+    """Per document: number and digest of its SentencePiece ids, and a digest of the text decoded from them.
+
+    Ids are digested where they are made, so that only digests travel.
+    """
+    model = pieces.shared_model(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        table = pieces.piece_table(model.value)
+        names = [str(i) for i in range(table.library.get_piece_size())]
+        sizes, ids_sha, decoded_sha = [], [], []
+        for group in pieces.groups(texts):
+            ids = table.encode(group)
+            sizes += map(len, ids)
+            ids_sha += [_sha256(" ".join(map(names.__getitem__, one))) for one in ids]
+            decoded_sha += map(_sha256, table.decode(ids))
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(decoded_sha, pa.string())],
+            ["n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+    return _table(spark, tables_dir, "documents").select("doc_id", digests("text").alias("digests")).select("doc_id", "digests.*")
