@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import decontamination, pieces, quality, repeats, simhash
+from entityflow.llm import byte_model, decontamination, pieces, quality, repeats, simhash
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -99,3 +99,13 @@ def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         )
 
     return _table(spark, tables_dir, "documents").select("doc_id", digests("text").alias("digests")).select("doc_id", "digests.*")
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: log10 probabilities of its text by word counts and by the byte model.
+
+    Documents of one seventh by id are held out from training.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    scored = byte_model.score(docs, byte_model.train(docs.where(~held_out(7, 2))))
+    return scored.withColumn("held_out", held_out(7, 2))
