@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import byte_model, decontamination, pieces, quality, repeats, simhash
+from entityflow.llm import byte_model, chat, decontamination, pieces, quality, repeats, simhash
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -109,3 +109,24 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     scored = byte_model.score(docs, byte_model.train(docs.where(~held_out(7, 2))))
     return scored.withColumn("held_out", held_out(7, 2))
+
+
+def format_chats(conversations: DataFrame) -> DataFrame:
+    """Per conversation: digests of its turns and of the trained text, both read back from the formatted text.
+
+    ``conversations`` has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
+    """
+    events = conversations.select(
+        "conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"), F.lit(None).cast("string").alias("message_id"), "role", "text"
+    )
+    found = chat.format_conversations(events).select("conv_id", chat.formatted(F.col("segments")).alias("formatted"), chat.trained_text(F.col("segments")).alias("loss"))
+    turns = found.select("*", chat.read_turns(F.col("formatted")).alias("turns"))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return turns.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(told, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
