@@ -9,9 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import byte_model, chat, decontamination, pieces, quality, repeats, simhash
+from entityflow.llm import byte_model, chat, decontamination, pieces, quality, repeats, simhash, url_rules
+from entityflow.llm.url_rules import HostRule
 
 PIECE_MODEL = "piece_bpe_32k.model"
+HOST_RULES = [
+    HostRule("net", "/", "block"),
+    HostRule("example.net", "/en/", "allow"),
+    HostRule("example.com", "/de/", "block"),
+    HostRule("org", "/fr/", "allow"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -130,3 +137,16 @@ def format_chats(conversations: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: whether its URL is allowed or blocked, and by which rule.
+
+    A URL counts as unwanted if the document that the last number of its path names is
+    labelled toxic or of poor quality.
+    """
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract(F.regexp_extract("url", r"^[^?#]*", 0), r"/([0-9]{1,18})[^/0-9]*/?$", 1)
+    named = pages.withColumn("doc_id", F.when(number != "", number.cast("long")))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.greatest("toxic", 1 - F.col("quality")).alias("unwanted"))
+    return url_rules.judge_urls(pages, HOST_RULES, url_rules.mine_rules(named.join(labels, "doc_id")))
