@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import byte_model, chat, decontamination, pieces, quality, repeats, simhash, url_rules
+from entityflow.llm import byte_model, chat, decontamination, pieces, quality, repeats, simhash, spot_signatures, url_rules
 from entityflow.llm.url_rules import HostRule
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -150,3 +150,25 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     named = pages.withColumn("doc_id", F.when(number != "", number.cast("long")))
     labels = _table(spark, tables_dir, "labels").select("doc_id", F.greatest("toxic", 1 - F.col("quality")).alias("unwanted"))
     return url_rules.judge_urls(pages, HOST_RULES, url_rules.mine_rules(named.join(labels, "doc_id")))
+
+
+def fingerprint_versions(versions: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of their edited versions, and how alike they are.
+
+    ``versions`` has ``doc_id``, ``text``, ``edited_text`` and ``next_text`` (another document to compare with).
+    """
+    found = versions.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        *(spot_signatures.spots(F.col(f"{name}text")).alias(f"{name}spots") for name in ("", "edited_", "next_")),
+    )
+    return found.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        spot_signatures.fingerprint(F.col("spots")).alias("fingerprint"),
+        spot_signatures.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
+        spot_signatures.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
+    )
