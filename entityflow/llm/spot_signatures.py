@@ -3,7 +3,7 @@
 Wherever one of the common words (anchors) stands before a content word, that content word
 and the next ones form a chain; the set of a text's chains is its fingerprint. Boilerplate
 such as menus and lists has few common words and so hardly counts. A text with
-hardly any anchors is known by its single words, so that it can be told from others as well.
+hardly any anchors uses the chains at all its words, so that it can be told from others as well.
 
 Sets are partitioned by their length, since sets whose lengths differ too much can't be
 similar enough; the same bound spares comparisons of single pairs. ``matches`` looks up a
@@ -26,7 +26,7 @@ ANCHORS = (
     "al con del el los las no para por se su y"
 ).split()
 CHAIN = 2
-#: A text with fewer chains is known by its single words.
+#: A text with fewer chains behind anchors uses those at all content words, and with fewer of these its single words too.
 LEAST_CHAINS = 12
 SIMILAR = 0.8
 _MARK = "\x01"
@@ -51,16 +51,21 @@ def spots(text: Column, chain: int = CHAIN) -> Column:
         marked = F.regexp_replace(all_words, f" (?:(?:{anchors}) )+", f" {_MARK}")
         return F.filter(F.split(marked, " "), lambda word: (word != "") & (word != _MARK))
 
-    def chains(words: Column) -> Column:
+    def chains(words: Column, every: bool) -> Column:
         def at(word: Column, k: Column) -> Column:
-            return F.when(word.startswith(_MARK), F.hash(*(F.ltrim(F.get(words, k + step), F.lit(_MARK)) for step in range(chain))))
+            joined = F.hash(*(F.ltrim(F.get(words, k + step), F.lit(_MARK)) for step in range(chain)))
+            return joined if every else F.when(word.startswith(_MARK), joined)
 
         return F.array_distinct(F.array_compact(F.transform(words, at)))
 
     def chosen(all_words: Column) -> Column:
-        single = F.array_distinct(F.transform(F.filter(F.split(all_words, " "), lambda word: word != ""), lambda word: F.hash(word)))
-        found = _let(content_words(all_words), chains)
-        return F.array_sort(_let(found, lambda some: F.when(F.size(some) >= LEAST_CHAINS, some).otherwise(single)))
+        single = F.transform(F.filter(F.split(all_words, " "), lambda word: word != ""), lambda word: F.hash(word))
+
+        def enough(words: Column) -> Column:
+            more = F.when(F.size(words) >= LEAST_CHAINS, chains(words, every=True)).otherwise(F.array_union(chains(words, every=True), single))
+            return _let(chains(words, every=False), lambda some: F.when(F.size(some) >= LEAST_CHAINS, some).otherwise(more))
+
+        return F.array_sort(_let(content_words(all_words), enough))
 
     return _let(spaced, chosen)
 
