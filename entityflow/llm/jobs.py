@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import byte_model, chat, decontamination, pieces, quality, repeats, simhash, spot_signatures, url_rules
+from entityflow.llm import byte_model, chat, decontamination, page_text, pieces, quality, repeats, simhash, spot_signatures, url_rules
 from entityflow.llm.url_rules import HostRule
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -172,3 +172,8 @@ def fingerprint_versions(versions: DataFrame) -> DataFrame:
         spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
         spot_signatures.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
     )
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its main text, and how many characters it has."""
+    return page_text.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
