@@ -31,10 +31,11 @@ ANCHOR = 20
 #: Bytes on either side of an anchor that a string around it can reach.
 REACH = LENGTH - ANCHOR
 #: Anchors are dealt out to so many buckets for each shuffle partition; one bucket is held in memory at a time.
-BUCKETS = 8
-#: Bytes hashed at a time (fits a processor's cache), and surroundings sorted at a time.
-BLOCK = 1 << 16
-ROWS = 200_000
+BUCKETS = 4
+#: Bits of an anchor's hash that tell it from others in its bucket.
+KEY_BITS = 40
+#: Bytes hashed at a time (fits a processor's cache).
+BLOCK = 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,34 +51,39 @@ def _fold(values: np.ndarray, width: int, join) -> np.ndarray:
 
 def anchor_places(data: np.ndarray) -> np.ndarray:
     """Places of the grams with the lowest hash in some string of ``LENGTH`` bytes."""
-    found = []
+    chosen = np.zeros(len(data), bool)
+    edge = np.zeros(REACH, np.uint32)
     for start in range(0, len(data) - LENGTH + 1, BLOCK):
-        grams = data[start : start + BLOCK + LENGTH - 1].astype(np.uint32) + np.uint32(1)
-        odd = np.uint32(0x9E3779B1)
-        grams = _fold(grams, ANCHOR, lambda a, b: (a * odd) ^ (b + (a >> np.uint32(15))))
+        grams = data[start : start + BLOCK + LENGTH - 1].astype(np.uint32)
+        grams = _fold(grams, ANCHOR, lambda a, b: (a + np.uint32(7)) * np.uint32(0x9E3779B1) + b)
+        grams ^= grams >> np.uint32(15)
+        grams *= np.uint32(0x85EBCA6B)
         lows = _fold(grams, REACH + 1, np.minimum)
-        edge = np.zeros(REACH, np.uint32)
         highest_low = _fold(np.concatenate([edge, lows, edge]), REACH + 1, np.maximum)
-        found.append(np.flatnonzero(grams == highest_low) + start)
-    return np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+        chosen[start : start + len(grams)] |= grams == highest_low
+    return np.flatnonzero(chosen)
 
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and place of every anchor, and all bytes (places count within them)."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+def anchors(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """Key, text number and place of every anchor, and all bytes (places count within them).
+
+    A key is a bucket followed by ``KEY_BITS`` of the gram's hash. Different grams may share
+    a key; that only adds candidates.
+    """
+    flat = b"".join(texts) + bytes(8)
+    data = np.frombuffer(flat, np.uint8)[:-8]
     ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
     places = anchor_places(data)
-    owner = np.searchsorted(ends, places, side="right")
-    inside = places + ANCHOR <= ends[np.minimum(owner, len(ends) - 1)] if len(ends) else places.astype(bool)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])[places]
+    inside = places + ANCHOR <= ends[owner]
     places, owner = places[inside], owner[inside]
-    grams = np.zeros((len(places), 24), np.uint8)
-    grams[:, :ANCHOR] = data[places[:, None] + np.arange(ANCHOR)]
-    words = grams.view("<u8")
-    mixed = words[:, 0]
-    for k in (1, 2):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + words[:, k]
+    words = np.ndarray(len(data) + 1, "<u8", flat, strides=(1,))  # eight bytes from every place on
+    mixed = words[places]
+    for further in (8, ANCHOR - 8):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + words[places + further]
     mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
-    return mixed ^ (mixed >> np.uint64(29)), owner, places, data
+    mixed ^= mixed >> np.uint64(29)
+    return mixed % np.uint64(buckets << KEY_BITS), owner, places, flat[:-8]
 
 
 def _bytes(column: pa.Array) -> list[bytes]:
@@ -88,94 +94,106 @@ def _numbers(column: pa.Array, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(column.to_numpy(zero_copy_only=False)).view(kind)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest distance from the smallest needs."""
+    low = numbers.min()
+    apart = (numbers - low).astype("<u8")
+    width = max(1, (int(apart.max()).bit_length() + 7) // 8)
+    return np.array([low, width], "<i8").tobytes() + apart.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    low, width = np.frombuffer(data, "<i8", 2)
+    out = np.zeros(((len(data) - 16) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8, offset=16).reshape(-1, width)
+    return out.view("<i8").ravel() + low
+
+
+def _by_bucket(keys: np.ndarray) -> list[tuple[int, int, int]]:
+    """(bucket, begin, end) of each bucket in sorted keys."""
+    bucket = (keys >> np.uint64(KEY_BITS)).astype(np.int64)
+    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))[: len(bucket)].tolist()
+    return [(int(bucket[i]), i, j) for i, j in zip(cuts, [*cuts[1:], len(bucket)], strict=True)] if cuts else []
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of one bucket after the other, from batches sorted by bucket."""
+    rows: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if rows and row[0] != rows[0][0]:
+                yield rows
+                rows = []
+            rows.append(row)
+    if rows:
+        yield rows
+
+
 def _list_anchors(buckets: int):
-    """From (doc_id, text), the anchors of each batch by bucket: hashes and documents side by side."""
+    """From (doc_id, text), the anchors of each batch by bucket, packed: keys and documents side by side."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = _numbers(batch.column(0))
-            hashes, owner, _, _ = anchors(_bytes(batch.column(1)))
-            bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((owner, hashes, bucket))
-            hashes, owner, bucket = hashes[order], owner[order], bucket[order]
-            new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]
-            hashes, docs, bucket = hashes[new], ids[owner[new]], bucket[new]
-            cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))[: len(bucket)].tolist()
-            parts = list(zip(cuts, [*cuts[1:], len(bucket)], strict=True))
-            if parts:
-                yield pa.record_batch(
-                    [pa.array(bucket[cuts]), pa.array([hashes[i:j].tobytes() for i, j in parts]), pa.array([_pack(docs[i:j]) for i, j in parts])],
-                    ["bucket", "hashes", "docs"],
-                )
+            keys, owner, _, _ = anchors(_bytes(batch.column(1)), buckets)
+            order = np.argsort(keys, kind="stable")
+            keys, owner = keys[order], owner[order]
+            new = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[: len(keys)]
+            keys, docs = keys[new], ids[owner[new]]
+            rows = [(bucket, _pack(keys[i:j].view(np.int64)), _pack(docs[i:j])) for bucket, i, j in _by_bucket(keys)]
+            if rows:
+                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "keys", "docs"])
 
     return listed
 
 
-def _pack(ids: np.ndarray) -> bytes:
-    """Ids in as few bytes each as the largest distance from the smallest needs."""
-    low = ids.min()
-    width = next(w for w in (1, 2, 4, 8) if int(ids.max()) - int(low) < 1 << (8 * w))
-    return np.array([low, width], "<i8").tobytes() + (ids - low).astype(f"<u{width}").tobytes()
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    low, width = np.frombuffer(data, "<i8", 2)
-    return np.frombuffer(data, f"<u{width}", offset=16).astype(np.int64) + low
-
-
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From anchors sorted by bucket, (doc_id, anchor) of the anchors that several documents have."""
-
-    def told(hashes: list[bytes], docs: list[np.ndarray]) -> pa.RecordBatch:
-        keys, ids = np.frombuffer(b"".join(hashes), np.uint64), np.concatenate(docs)
+    for rows in _buckets(batches):
+        keys, ids = (np.concatenate([_unpack(row[k]) for row in rows]) for k in (1, 2))
         order = np.argsort(keys)
         keys, ids = keys[order], ids[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
         kept = np.repeat(several, np.diff(np.append(starts, len(keys))))
-        return pa.record_batch([pa.array(ids[kept]), pa.array(keys[kept].view(np.int64))], ["doc_id", "anchor"])
+        yield pa.record_batch([pa.array(ids[kept]), pa.array(keys[kept])], ["doc_id", "anchor"])
 
-    bucket, hashes, docs = None, [], []
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if row[0] != bucket and hashes:
-                yield told(hashes, docs)
-                hashes, docs = [], []
-            bucket = row[0]
-            hashes.append(row[1])
-            docs.append(_unpack(row[2]))
-    if hashes:
-        yield told(hashes, docs)
-
-
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (doc_id, text, shared anchors), the bytes around each shared anchor."""
-    for batch in batches:
-        ids, texts = _numbers(batch.column(0)), _bytes(batch.column(1))
-        hashes, owner, places, data = anchors(texts)
-        shared = np.unique(_numbers(batch.column(2).flatten(), np.uint64))
-        kept = np.isin(hashes, shared)
-        order = np.argsort(hashes[kept], kind="stable")
-        hashes, owner, places = hashes[kept][order], owner[kept][order], places[kept][order]
-        ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
-        firsts = np.append(0, ends[:-1])
-        begin, end = np.maximum(places - REACH, firsts[owner]), np.minimum(places + LENGTH, ends[owner])
-        flat = data.tobytes()
-        yield pa.record_batch(
-            [
-                pa.array(hashes.view(np.int64)), pa.array(ids[owner]), pa.array((places - firsts[owner]).astype(np.int32)),
-                pa.array((places - begin).astype(np.int32)), pa.array([flat[i:j] for i, j in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
-            ],
-            ["anchor", "doc_id", "place", "before", "around"],
-        )
+
+def _surroundings(buckets: int):
+    """From (doc_id, text, shared anchors), the bytes around each shared anchor, packed by bucket."""
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
+            if not len(batch):
+                continue
+            ids, texts = _numbers(batch.column(0)), _bytes(batch.column(1))
+            keys, owner, places, flat = anchors(texts, buckets)
+            kept = np.isin(keys, np.unique(_numbers(batch.column(2).flatten(), np.uint64)))
+            order = np.argsort(keys[kept])
+            keys, owner, places = keys[kept][order], owner[kept][order], places[kept][order]
+            ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+            firsts = np.append(0, ends[:-1])
+            begin, end = np.maximum(places - REACH, firsts[owner]), np.minimum(places + LENGTH, ends[owner])
+            cut = list(zip(begin.tolist(), end.tolist(), strict=True))
+            numbers = (keys.view(np.int64), ids[owner], places - firsts[owner], places - begin, end - begin)
+            rows = [
+                (bucket, *(_pack(n[i:j]) for n in numbers), pa.compress(b"".join([flat[a:b] for a, b in cut[i:j]]), "zstd", asbytes=True), int((end - begin)[i:j].sum()))
+                for bucket, i, j in _by_bucket(keys)
+            ]
+            if rows:
+                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "keys", "docs", "places", "before", "sizes", "around", "n_bytes"])
+
+    return gathered
 
 
 def _refined(order: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Add one symbol to every string: the new places in order; -1 where a text has ended or the string is alone."""
     out = np.full(len(order), -1, np.int64)
     live = np.flatnonzero((order >= 0) & (symbols >= 0))
-    _, place, times = np.unique(order[live] * 256 + symbols[live], return_inverse=True, return_counts=True)
-    out[live] = np.where(times[place] > 1, place, -1)
+    if len(live):
+        _, place, times = np.unique(order[live] * 256 + symbols[live], return_inverse=True, return_counts=True)
+        out[live] = np.where(times[place] > 1, place, -1)
     return out
 
 
@@ -186,7 +204,7 @@ def repeated_windows(keys: np.ndarray, docs: np.ndarray, columns: np.ndarray) ->
     Bit k of the result stands for the string that begins k bytes before the anchor.
     """
     start = np.unique(keys, return_inverse=True)[1].astype(np.int64)
-    for k in range(ANCHOR):  # equal hashes are not enough
+    for k in range(ANCHOR):  # equal keys are not enough
         start = _refined(start, columns[REACH + k])
     right = [start]
     for k in range(REACH):
@@ -207,33 +225,42 @@ def repeated_windows(keys: np.ndarray, docs: np.ndarray, columns: np.ndarray) ->
     return found
 
 
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From surroundings sorted by anchor, (doc_id, place, strings) where a string is repeated."""
+def marked_strings(keys: np.ndarray, docs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """As ``repeated_windows``, for surroundings as rows, where copies of a whole one are common.
+
+    All strings of a copy are repeated if its document isn't the first with it, so only the
+    first of each group of equal surroundings has to be sorted by columns.
+    """
+    words = rows.view("<u8").reshape(len(rows), -1)
+    mixed = keys.astype(np.uint64)
+    for k in range(words.shape[1]):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + words[:, k]
+    order = np.lexsort((docs, mixed))
+    starts = np.append(True, mixed[order][1:] != mixed[order][:-1])
+    first = np.empty(len(rows), np.int64)
+    first[order] = order[np.flatnonzero(starts)][np.cumsum(starts) - 1]
+    copy = (docs[first] < docs) & (words == words[first]).all(axis=1) & (keys == keys[first])
+    found = np.zeros(len(rows), np.int64)
+    inside = rows >= 0
+    for before in range(REACH + 1):  # a string is there if its first and last bytes are
+        found |= (copy & inside[:, REACH - before] & inside[:, REACH - before + LENGTH - 1]).astype(np.int64) << before
+    alone = np.flatnonzero(~copy)
+    found[alone] = repeated_windows(keys[alone], docs[alone], np.ascontiguousarray(rows[alone].T))
+    return found
 
-    def told(table: pa.Table) -> pa.RecordBatch:
-        keys, docs = _numbers(table["anchor"], np.uint64), _numbers(table["doc_id"])
-        columns = np.full((len(keys), REACH + LENGTH), -1, np.int16)
-        around, before = table["around"].to_pylist(), _numbers(table["before"], np.int32)
-        sizes = np.fromiter(map(len, around), np.int64, len(around))
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From surroundings sorted by bucket, (doc_id, place, strings) where a string is repeated."""
+    for packed in _buckets(batches):
+        keys, docs, places, before, sizes = (np.concatenate([_unpack(row[k]) for row in packed]) for k in range(1, 6))
+        around = b"".join([pa.decompress(row[6], row[7], "zstd", asbytes=True) for row in packed])
+        rows = np.full((len(keys), REACH + LENGTH), -1, np.int16)
         row = np.repeat(np.arange(len(keys)), sizes)
-        column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(REACH - before, sizes)
-        columns[row, column] = np.frombuffer(b"".join(around), np.uint8)
-        found = repeated_windows(keys, docs, np.ascontiguousarray(columns.T))
+        column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes - REACH + before, sizes)
+        rows[row, column] = np.frombuffer(around, np.uint8)
+        found = marked_strings(keys, docs, rows)
         kept = np.flatnonzero(found)
-        return pa.record_batch([pa.array(docs[kept]), table["place"].to_numpy()[kept], pa.array(found[kept])], ["doc_id", "place", "strings"])
-
-    rest: pa.Table | None = None
-    for batch in batches:
-        now = pa.Table.from_batches([batch])
-        rest = now if rest is None else pa.concat_tables([rest, now])
-        if len(rest) >= ROWS:
-            keys = rest["anchor"].to_numpy()
-            last = int(np.argmax(keys == keys[-1]))
-            if last:
-                yield told(rest.slice(0, last).combine_chunks())
-                rest = rest.slice(last)
-    if rest is not None and len(rest):
-        yield told(rest.combine_chunks())
+        yield pa.record_batch([pa.array(docs[kept]), pa.array(places[kept].astype(np.int32)), pa.array(found[kept])], ["doc_id", "place", "strings"])
 
 
 def covered_runs(places: np.ndarray, strings: np.ndarray) -> list[tuple[int, int]]:
@@ -267,20 +294,30 @@ def without_repeats(docs: DataFrame, result: str = "cut") -> DataFrame:
     given, not on what is left of them. Rows without a ``doc_id`` are kept whole and
     compared with nothing; rows that repeat an id count as one document for each other.
     """
-    spark = docs.sparkSession
-    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.octet_length("text") >= LENGTH)
-    listed = texts.mapInArrow(_list_anchors(buckets), "bucket bigint, hashes binary, docs binary")
+    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, anchors_column, marks_column = (_unused(name, docs.columns) for name in ("marked_id", "anchors", "marks"))
+    listed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _list_anchors(buckets), "bucket bigint, keys binary, docs binary"
+    )
     shared = listed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared, "doc_id bigint, anchor bigint")
-    by_doc = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    around = texts.join(by_doc, "doc_id").mapInArrow(
-        _surroundings, "anchor bigint, doc_id bigint, place int, before int, around binary"
+    by_doc = shared.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("anchor").alias(anchors_column))
+    # Both joins deal the documents out alike and with all columns, so that Spark does it once.
+    place = [docs.columns.index("doc_id"), docs.columns.index("text"), -1]
+    gather = _surroundings(buckets)
+    around = docs.join(by_doc, docs["doc_id"] == by_doc[key], "left").drop(key).mapInArrow(
+        lambda batches: gather(pa.record_batch([b.column(len(b.columns) - 1 if k < 0 else k) for k in place], ["doc_id", "text", "anchors"]) for b in batches),
+        "bucket bigint, keys binary, docs binary, places binary, before binary, sizes binary, around binary, n_bytes bigint",
     )
-    marks = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_marks, "doc_id bigint, place int, strings bigint")
-    found = marks.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_list(F.struct("place", "strings")).alias("found_marks"))
-    held = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    joined = held.join(found, F.col("row.doc_id").cast("long") == F.col("marked_id"), "left")
-    return joined.select("row", F.arrow_udf(_cut, CUT)(F.col("row.text"), F.col("found_marks")).alias(result)).select("row.*", result)
+    marks = around.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_marks, "doc_id bigint, place int, strings bigint")
+    found = marks.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("place", "strings")).alias(marks_column))
+    joined = docs.join(found, docs["doc_id"] == found[key], "left")
+    return joined.select(*(docs[c] for c in docs.columns), F.arrow_udf(_cut, CUT)(docs["text"], found[marks_column]).alias(result))
+
+
+def _unused(name: str, taken: list[str]) -> str:
+    while name in taken:
+        name += "_"
+    return name
 
 
 def whole_characters(data: Column) -> Column:
