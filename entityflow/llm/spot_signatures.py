@@ -48,7 +48,8 @@ def spots(text: Column, chain: int = CHAIN) -> Column:
 
     def content_words(all_words: Column) -> Column:
         """Words that aren't anchors; a run of anchors becomes a mark on the word behind it."""
-        marked = F.regexp_replace(all_words, f" (?:(?:{anchors}) )+", f" {_MARK}")
+        # The possessive ++ keeps the matcher from nesting once for each anchor of a long run.
+        marked = F.regexp_replace(all_words, f" (?:(?:{anchors}) )++", f" {_MARK}")
         return F.filter(F.split(marked, " "), lambda word: (word != "") & (word != _MARK))
 
     def chains(words: Column, every: bool) -> Column:

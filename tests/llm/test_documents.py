@@ -206,6 +206,11 @@ def test_fingerprints_compare_texts(spark, docs, texts):
     assert near == alike
 
 
+def test_fingerprint_of_a_long_run_of_anchors(spark):
+    rows = spark.createDataFrame([("the " * 100_000 + "end",)], "text string")
+    assert len(rows.select(spot_signatures.spots(F.col("text")).alias("s")).first().s) > 0
+
+
 def test_jobs_run_over_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
