@@ -33,7 +33,7 @@ from entityflow.session import work_dir
 
 ORDER = 5
 SUPPORT = 1 << 23
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 END = b"\n"
 #: Texts are read in groups of about so many bytes; counts of a task are passed on at so many entries.
 GROUP_BYTES = 2_000_000
