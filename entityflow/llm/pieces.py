@@ -24,8 +24,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
-TABLE_WORDS = 400_000
-GROUP_CHARS = 2_000_000
+TABLE_WORDS = 250_000
+GROUP_CHARS = 1_000_000
 #: Words of more characters than this rarely repeat and do not stay in the table.
 LONG_WORD = 64
 
@@ -45,16 +45,19 @@ class PieceTable:
         self.end = self.library.eos_id()
         #: A mark with nothing behind it (white space at the end); the library drops an empty text.
         self.lone_mark = self.library.encode("a ")[len(self.library.encode("a")) :]
-        self.table: dict[str, list[int]] = {}
+        #: One object for each id, shared by all words.
+        self.numbers = list(range(len(pieces)))
+        self.table: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Piece ids of each text, followed by the end id; a null text counts as empty."""
         cut = [_MARKED.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
         table = self.table
         new = [w for w in set(chain.from_iterable(cut)) if w not in table]
-        fresh = dict(zip(new, self.library.encode([w[1:] for w in new], num_threads=1), strict=True))
+        found = self.library.encode([w[1:] for w in new], num_threads=1)
+        fresh = {w: tuple([self.numbers[i] for i in ids]) for w, ids in zip(new, found, strict=True)}
         if " " in fresh:
-            fresh[" "] = self.lone_mark
+            fresh[" "] = tuple(self.lone_mark)
         table.update(fresh)
         out = [[*chain.from_iterable(map(table.__getitem__, marked)), self.end] for marked in cut]
         if len(table) > TABLE_WORDS:  # the first words met are the frequent ones
