@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from entityflow.sources.metadata import LOOKUP_TYPES, OPTION_TYPES
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 #: An ISO-8601 instant with date and time; the zone is ``Z`` or an offset.
-INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+INSTANT_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 #: As above, with the zone optional (a zoneless text is read as UTC).
-INSTANT_TEXT_ANY_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+INSTANT_TEXT_ANY_ZONE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 
 #: Attribute types stored as text.
 STRING_TYPES = ("String", "Memo", "EntityName", "Uniqueidentifier", "ManagedProperty", "PartyList", "CalendarRules")
@@ -46,7 +46,9 @@ def spark_type(attr_type: str, precision: int | None) -> str | None:
 def to_instant(text: Column, require_zone: bool = False) -> Column:
     """An ISO-8601 instant as a timestamp; null when the text is not one."""
     pattern = INSTANT_TEXT if require_zone else INSTANT_TEXT_ANY_ZONE
-    return F.when(text.rlike(pattern), text.try_cast("timestamp"))
+    # without a zone the session's would count
+    zoned = F.when(text.rlike(INSTANT_TEXT), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(pattern), zoned.try_cast("timestamp"))
 
 
 def convert(text: Column, attr_type: str, precision: int | None = None) -> Column:

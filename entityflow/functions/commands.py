@@ -28,6 +28,7 @@ COMMAND_SCHEMA = (
     f"ignore:boolean,has_attributes:boolean,attributes:array<{ENTRY_SCHEMA}>,context:string>"
 )
 
+_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 _INTEGRAL = re.compile(r"-?(0|[1-9][0-9]*)\Z")
 
 
@@ -102,6 +103,19 @@ def _plain_string(v) -> bool:
     return isinstance(v, str) and not isinstance(v, _Number)
 
 
+def _writable(value):
+    """The value with U+FFFD for halves of surrogate pairs, which no UTF-8 text can hold."""
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, str):
+        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    if isinstance(value, list):
+        return [_writable(v) for v in value]
+    if isinstance(value, dict):
+        return {_writable(k): _writable(v) for k, v in value.items()}
+    return value
+
+
 def parse_command(text: str | None, decoder: json.JSONDecoder | None = None) -> dict:
     """One command line → its normalised fields (``parsed`` false when not a JSON object)."""
     empty = {
@@ -116,6 +130,8 @@ def parse_command(text: str | None, decoder: json.JSONDecoder | None = None) ->
         return empty
     if not isinstance(obj, dict):
         return empty
+    if _SURROGATE.search(text):
+        obj = _writable(obj)
     action = obj.get("action")
     entity = obj.get("entity")
     attrs = obj.get("attributes")

@@ -20,7 +20,7 @@ def clean_text(c: Column) -> Column:
     t = F.replace(t, F.lit("\n"), F.lit("\\n"))
     t = F.regexp_replace(t, r"[\x{10000}-\x{10FFFF}]", "")
     t = F.when(t.contains(","), F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t)
-    return F.regexp_replace(t, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(t, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def like_regex(pattern: str, case_sensitive: bool = True) -> str:
@@ -35,7 +35,7 @@ def like_regex(pattern: str, case_sensitive: bool = True) -> str:
         else:
             parts.append(ch if ch.isalnum() else re.escape(ch))
     flags = "(?s)" if case_sensitive else "(?siu)"
-    return flags + "^" + "".join(parts) + "$"
+    return flags + r"\A" + "".join(parts) + r"\z"
 
 
 def like(c: Column, pattern: str, case_sensitive: bool = True) -> Column:

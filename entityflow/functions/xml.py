@@ -46,27 +46,25 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's task slots when the scan yields fewer partitions.
+def well_formed(xml: Column, parsed: Column) -> Column:
+    """True when ``xml`` is a non-empty, well-formed document with one root element.
 
-    Landed XML tables are few, small files holding large texts, so a scan may give one
-    task per file; parsing then runs on too few cores. A large table already scans
-    into many partitions and is left as it is.
+    The parser reads documents inside a wrapper and so accepts two roots side by side; the
+    root's end tag must therefore come once, at the end.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def well_formed(xml: Column, parsed: Column) -> Column:
-    """True when ``xml`` is a non-empty, well-formed document with one root element."""
-    trimmed = F.regexp_replace(xml, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(xml, r"\A\s+|\s+\z", "")
+    root = F.regexp_extract(trimmed, r"\A(?:<[?!][^>]*>\s*)*<([^\s/>]+)", 1)
+    end_tag = F.concat(F.lit("</"), root, F.lit(">"))
+    without = F.replace(trimmed, end_tag, F.lit(""))
+    one_root = (F.length(trimmed) - F.length(without) <= F.length(end_tag)) & (
+        (F.length(trimmed) == F.length(without)) | trimmed.endswith(end_tag)
+    )
     return (
         xml.isNotNull()
         & (trimmed != "")
         & trimmed.startswith("<")
         & trimmed.endswith(">")
+        & one_root
         & parsed.getField(_PROBE).isNotNull()
     )
 

@@ -17,12 +17,15 @@ from entityflow.session import cut_lineage
 #: ``monotonically_increasing_id`` keeps the partition id above bit 33.
 _PARTITION_SHIFT = 33
 
-#: Up to this many rows, skip-and-take uses a bounded top-k instead of full numbering.
-TOP_K_LIMIT = 100_000
-
 
 def number_rows(df: DataFrame, order: list[Column], start: int = 0, name: str = "idx") -> DataFrame:
-    """Add ``name``: start, start+1, ... in ``order``; ties get consecutive numbers."""
+    """Add ``name``: start, start+1, ... in ``order``; ties get consecutive numbers.
+
+    Rows that tie, such as records without an id, are ordered by a hash of their contents,
+    so that many of them spread over several partitions.
+    """
+    plain = [F.col(f"`{c}`").cast("string") if "map<" in kind else F.col(f"`{c}`") for c, kind in df.dtypes]
+    order = [*order, F.xxhash64(*plain)]
     local = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -45,17 +48,7 @@ def number_rows(df: DataFrame, order: list[Column], start: int = 0, name: str =
 
 
 def skip_take(df: DataFrame, order: list[Column], drop: int = 0, take: int | None = None, name: str = "idx") -> DataFrame:
-    """Rows with ``drop <= idx < drop + take`` (no upper bound without ``take``).
-
-    A small window (``drop + take`` up to ``TOP_K_LIMIT``) runs as a top-k that keeps
-    at most that many rows per task; anything larger numbers every row first.
-    """
-    if take is not None and drop + take <= TOP_K_LIMIT:
-        head = df.orderBy(*order).limit(drop + take)
-        # the head is bounded by drop + take rows, so one ordered window over it is cheap
-        w = Window.orderBy(*order)
-        numbered = head.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
-        return numbered.where(F.col(name) >= drop)
+    """Rows with ``drop <= idx < drop + take`` (no upper bound without ``take``)."""
     numbered = number_rows(df, order, 0, name)
     cond = F.col(name) >= drop
     if take is not None:

@@ -17,7 +17,7 @@ VALUE_TAGS = {
     "String": "c:string",
     "Memo": "c:string",
     "EntityName": "c:string",
-    "Uniqueidentifier": "c:guid",
+    "Uniqueidentifier": "d:guid",
     "Integer": "c:int",
     "BigInt": "c:long",
     "Double": "c:double",
@@ -34,8 +34,20 @@ VALUE_TAGS = {
 }
 
 
+#: Namespaces that every body declares for its prefixes.
+NAMESPACES = (
+    ' xmlns="http://schemas.microsoft.com/xrm/2011/Contracts/Services"'
+    ' xmlns:a="http://schemas.microsoft.com/xrm/2011/Contracts"'
+    ' xmlns:b="http://schemas.datacontract.org/2004/07/System.Collections.Generic"'
+    ' xmlns:c="http://www.w3.org/2001/XMLSchema"'
+    ' xmlns:d="http://schemas.microsoft.com/2003/10/Serialization/"'
+    ' xmlns:i="http://www.w3.org/2001/XMLSchema-instance"'
+)
+
+
 def escape(c: Column) -> Column:
-    """XML-escape a text (ampersand first)."""
+    """XML-escape a text (ampersand first); characters that XML cannot hold are left out."""
+    c = F.regexp_replace(c, r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", "")
     for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
         c = F.replace(c, F.lit(raw), F.lit(entity))
     return c
@@ -94,16 +106,19 @@ def command_bodies(changes: DataFrame, values: DataFrame) -> DataFrame:
     body = (
         F.when(
             F.col("action") == "create",
-            F.concat(F.lit("<Create><entity>"), attrs, F.lit("<a:LogicalName>"), entity, F.lit("</a:LogicalName></entity></Create>")),
+            F.concat(
+                F.lit(f"<Create{NAMESPACES}><entity>"), attrs, F.lit("<a:Id>"), rid, F.lit("</a:Id><a:LogicalName>"), entity,
+                F.lit("</a:LogicalName></entity></Create>"),
+            ),
         )
         .when(
             F.col("action") == "update",
             F.concat(
-                F.lit("<Update><entity>"), attrs, F.lit("<a:Id>"), rid, F.lit("</a:Id><a:LogicalName>"), entity,
+                F.lit(f"<Update{NAMESPACES}><entity>"), attrs, F.lit("<a:Id>"), rid, F.lit("</a:Id><a:LogicalName>"), entity,
                 F.lit("</a:LogicalName></entity></Update>"),
             ),
         )
-        .otherwise(F.concat(F.lit("<Delete><entityName>"), entity, F.lit("</entityName><id>"), rid, F.lit("</id></Delete>")))
+        .otherwise(F.concat(F.lit(f"<Delete{NAMESPACES}><entityName>"), entity, F.lit("</entityName><id>"), rid, F.lit("</id></Delete>")))
     )
     return j.select(
         F.lit("script").alias("source"), "script_id", "seq", F.initcap("action").alias("request"), "entity",
@@ -128,7 +143,7 @@ def link_bodies(requests: DataFrame) -> DataFrame:
     )
     tag = F.initcap("_action")
     body = F.concat(
-        F.lit("<"), tag, F.lit("><entityName>"), escape(F.col("source_entity")), F.lit("</entityName><entityId>"),
+        F.lit("<"), tag, F.lit(f"{NAMESPACES}><entityName>"), escape(F.col("source_entity")), F.lit("</entityName><entityId>"),
         escape(F.col("source_id")), F.lit("</entityId><relationship><a:SchemaName>"), escape(F.col("relationship")),
         F.lit("</a:SchemaName></relationship><relatedEntities>"), refs, F.lit("</relatedEntities></"), tag, F.lit(">"),
     )

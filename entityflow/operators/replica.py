@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entityflow.operators.numbering import number_rows
-from entityflow.session import checked_broadcast
 
 
 def version_ts() -> Column:
@@ -77,7 +76,7 @@ def late_rows(changes: DataFrame, replica_latest: DataFrame, key: str = "contact
     """Change rows (exact repeats once) older than their contact's replica row."""
     current = replica_latest.select(key, version_ts().alias("replica_ts"))
     rows = changes.dropDuplicates().select("change_seq", "change_file", key, version_ts().alias("ts"))
-    return rows.join(checked_broadcast(current), key).where(F.col("ts") < F.col("replica_ts")).select(
+    return rows.join(current, key).where(F.col("ts") < F.col("replica_ts")).select(
         "change_seq", "change_file", key, "ts", "replica_ts"
     )
 

@@ -26,7 +26,7 @@ from entityflow.functions.commands import parse_commands
 from entityflow.functions.values import last_wins
 from entityflow.operators.asof import last_before
 from entityflow.operators.numbering import number_rows
-from entityflow.session import checked_broadcast, cut_lineage
+from entityflow.session import cut_lineage
 from entityflow.sources.metadata import LOOKUP_TYPES, OPTION_TYPES, Catalog
 
 ACTIONS = ("create", "update", "delete", "callback")
@@ -84,10 +84,10 @@ class ScriptCatalog:
             ).alias("choices")
         )
         return cls(
-            checked_broadcast(ents),
-            checked_broadcast(attrs),
-            checked_broadcast(first),
-            checked_broadcast(choices),
+            ents,
+            attrs,
+            first,
+            choices,
         )
 
 
@@ -401,7 +401,7 @@ def final_records(effective: DataFrame, values: DataFrame, base: DataFrame) -> D
     overlay = writes.groupBy("entity", "record_id").agg(
         F.map_from_entries(F.collect_list(F.struct("attribute", "text"))).alias("_new")
     )
-    base_maps = base.select(
+    base_maps = base.join(touched.select("entity", "record_id"), ["entity", "record_id"], "left_semi").select(
         "entity",
         "record_id",
         F.map_from_entries(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from entityflow.operators import catalog as catalog_ops
 from entityflow.operators.numbering import number_rows
 from entityflow.operators.typed import RECORD_MAPS, REJECTS, rejects_of, typed_with_rejects
 from entityflow.plans.catalog_jobs import load_catalog
-from entityflow.plans.sinks import read_csv_strings, write_lines
+from entityflow.plans.sinks import append_new, read_csv_strings, write_lines
 from entityflow.session import work_dir
 from entityflow.sources import pages as P
 from entityflow.sources.keys import read_keys as read_key_lines
@@ -46,7 +46,7 @@ def route_faults(spark: SparkSession, tables: str, quarantine: str | None = None
     """Classify every landed page; non-ok rows are written to a quarantine table."""
     routed = P.route_faults(landed_pages(spark, tables))
     target = quarantine or work_dir(spark, "quarantine")
-    routed.where(F.col("status") != "ok").write.mode("append").parquet(target)
+    append_new(routed.where(F.col("status") != "ok"), target, "message_id")
     return routed
 
 
@@ -226,10 +226,8 @@ def export_entities_csv(
     out = target or work_dir(spark, "export")
     staged_all = P.decode_with_quarantine(landed_pages(spark, tables, org, names), catalog.entities)
     staged_all.write.mode("overwrite").partitionBy("status", "entity").parquet(f"{out}/_staged")
-    staged = spark.read.parquet(f"{out}/_staged")
-    staged.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS).write.mode("append").parquet(
-        f"{out}/_quarantine"
-    )
+    staged = spark.read.schema(staged_all.schema).parquet(f"{out}/_staged")
+    append_new(staged.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS), f"{out}/_quarantine", "message_id")
     ok = staged.where(F.col("status") == "ok")
 
     def export_one(name: str) -> tuple[str, int | None, str | None]:
@@ -238,7 +236,7 @@ def export_entities_csv(
             return name, export_records(ok.where(F.col("entity") == name), attrs, f"{out}/{name}.csv"), None
         except Exception as exc:  # one entity's failure must not stop the others
             log.warning("export of %s failed: %s", name, exc)
-            return name, None, str(exc)[:1000]
+            return name, None, str(exc)
 
     with ThreadPoolExecutor(max_workers=in_flight) as pool:
         results = list(pool.map(export_one, sorted(names)))
@@ -309,11 +307,3 @@ def flatten_pages_to_table(
     staged = spark.read.parquet(staging)
     rejects_of(staged).write.mode("overwrite").parquet(rejects or work_dir(spark, "rejects"))
     return staged.drop("record_id", REJECTS)
-
-
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """A written export parsed back as CSV."""
-    return read_csv_strings(spark, path)
-
-
-JobFn = Callable[[SparkSession, str], DataFrame]

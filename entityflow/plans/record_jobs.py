@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.functions.casts import DECIMAL_TEXT
+from entityflow.functions.casts import DECIMAL_TEXT, INTEGER_TEXT
 from entityflow.functions.text import clean_text
 from entityflow.functions.values import has_value, last_entry
 from entityflow.operators import records as R
@@ -20,7 +20,7 @@ from entityflow.operators.numbering import number_rows, skip_take
 from entityflow.operators.typed import RECORD_ARRAYS, to_typed
 from entityflow.plans.catalog_jobs import load_catalog
 from entityflow.plans.sinks import ordered_part_names, read_csv_strings, write_lines
-from entityflow.session import checked_broadcast, work_dir
+from entityflow.session import work_dir
 from entityflow.sources.metadata import LOOKUP_TYPES, OPTION_TYPES, retrievable
 from entityflow.sources.records import current_records
 from entityflow.sources.tables import read_table
@@ -317,7 +317,7 @@ def check_constraints(spark: SparkSession, tables: str, org: str = "cedarprod")
     entries = recs.select("entity", "record_id", F.explode("attributes").alias("e")).where(
         F.col("e.kind") != "unset"
     ).select("entity", "record_id", F.col("e.key").alias("key"), F.col("e.text").alias("value"))
-    j = entries.join(checked_broadcast(limits), ["entity", "key"])
+    j = entries.join(limits, ["entity", "key"])
     n = F.length("value")
     numeric = F.col("type").isin("Integer", "BigInt", "Double", "Decimal", "Money")
     num = F.when(F.col("value").rlike(DECIMAL_TEXT), F.col("value").try_cast("double"))
@@ -354,7 +354,7 @@ def retrieve_by_reference(spark: SparkSession, tables: str, org: str = "cedarpro
     # owner names per user id; a user id may keep several current rows
     names = users.groupBy("owner_id").agg(F.min(F.when(F.col("_name") != "", F.col("_name"))).alias("owner_name"))
     # users are bounded (owners do not grow with the data); a hot owner stays map-side
-    return refs.join(checked_broadcast(names), "owner_id", "left").select("record_id", "owner_id", "owner_name")
+    return refs.join(names, "owner_id", "left").select("record_id", "owner_id", "owner_name")
 
 
 def code_to_label(spark: SparkSession, tables: str, org: str = "cedarprod", entity: str = "incident") -> DataFrame:
@@ -371,14 +371,14 @@ def code_to_label(spark: SparkSession, tables: str, org: str = "cedarprod", enti
     coded = entries.select(
         "record_id",
         "attribute",
-        F.when(F.col("v.text").rlike(r"^[+-]?[0-9]+$"), F.col("v.text").try_cast("int")).alias("code"),
+        F.when(F.col("v.text").rlike(INTEGER_TEXT), F.col("v.text").try_cast("int")).alias("code"),
     )
     first = (
         catalog.options.where((F.col("org") == org) & (F.col("entity") == entity))
         .groupBy("attribute", "code")
         .agg(F.min_by("label", "position").alias("label"))
     )
-    return coded.join(checked_broadcast(first), ["attribute", "code"], "left").select("record_id", "attribute", "code", "label")
+    return coded.join(first, ["attribute", "code"], "left").select("record_id", "attribute", "code", "label")
 
 
 def attribute_fill_profile(spark: SparkSession, tables: str, org: str = "cedarprod") -> DataFrame:

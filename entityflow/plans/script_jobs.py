@@ -29,15 +29,19 @@ SCRIPT_ORG = "cedarprod"
 class ScriptRun:
     """Parsed, checked and validated change scripts of one org, computed once."""
 
-    def __init__(self, spark: SparkSession, tables: str, org: str = SCRIPT_ORG):
+    def __init__(
+        self, spark: SparkSession, tables: str, org: str = SCRIPT_ORG, rewrite: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self.spark = spark
         self.tables = tables
         self.org = org
         self.cat = ops.ScriptCatalog.of(load_catalog(spark, tables), org)
-        self.parsed = cut_lineage(ops.parsed_commands(read_table(spark, tables, "script_lines")))
+        parsed = ops.parsed_commands(read_table(spark, tables, "script_lines"))
+        self.parsed = cut_lineage(rewrite(parsed) if rewrite else parsed)
         self.checks = cut_lineage(ops.value_checks(self.parsed, self.cat))
         self.validated = cut_lineage(ops.validate(self.parsed, self.checks, self.cat))
         self._base = None
+        self._base_ids = None
 
     def running(self, valid_scripts_only: bool = True) -> DataFrame:
         """Commands with outcome ok (of valid scripts only, unless asked otherwise)."""
@@ -55,7 +59,11 @@ class ScriptRun:
         return self._base
 
     def base_ids(self) -> DataFrame:
-        return self.base().select("entity", "record_id").distinct()
+        """Ids of current records: those that any landed row has, read without the records."""
+        if self._base_ids is None:
+            rows = read_table(self.spark, self.tables, "entity_records").where(F.col("org") == self.org)
+            self._base_ids = cut_lineage(rows.where("record_id is not null").select("entity", "record_id").distinct())
+        return self._base_ids
 
     def ordered_changes(self, valid_scripts_only: bool = True, with_callbacks: bool = False) -> tuple[DataFrame, DataFrame]:
         """(changes with record ids and gidx, resolved ids) of the commands that run."""
@@ -221,12 +229,15 @@ def apply_script(spark: SparkSession, tables: str, target: str | None = None) ->
 def apply_batch(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Every ok command of every script applied in order, failures only skipped; one
     outcome per script line."""
-    run = ScriptRun(spark, tables)
+    return _run_batch(ScriptRun(spark, tables), target or work_dir(spark, "batch-snapshot"))
+
+
+def _run_batch(run: ScriptRun, target: str) -> DataFrame:
     cmds, resolved = run.ordered_changes(valid_scripts_only=False)
     judged = cut_lineage(ops.liveness(cmds, run.base_ids()))
     effective = judged.where(~F.col("failed"))
     final = ops.final_records(effective, run.values(resolved), run.base())
-    write_snapshot(run, final, target or work_dir(spark, "batch-snapshot"))
+    write_snapshot(run, cut_lineage(final), target)
     v = run.validated.select(*ops.KEY, "outcome", "action")
     j = v.join(judged.select(*ops.KEY, "failed", F.col("record_id").alias("_rid")), ops.KEY, "left")
     status = (
@@ -381,10 +392,11 @@ def command_hooks(
     post: Callable[[DataFrame], DataFrame] = default_post_hook,
 ) -> DataFrame:
     """Commands rewritten by a pre-hook, replayed as a batch, outcomes rewritten by a
-    post-hook. Hooks act on whole frames."""
-    commands = pre(read_commands(spark, tables))
-    outcomes = apply_batch(spark, tables)
-    described = outcomes.join(commands.select(*ops.KEY, "description"), ops.KEY, "left")
+    post-hook. Hooks act on whole frames; what the pre-hook returns is what runs, so it
+    may ignore commands or change their action, entity, id or attributes."""
+    run = ScriptRun(spark, tables, rewrite=pre)
+    outcomes = _run_batch(run, work_dir(spark, "hooked-snapshot"))
+    described = outcomes.join(run.parsed.select(*ops.KEY, "description"), ops.KEY, "left")
     return post(described)
 
 

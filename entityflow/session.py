@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, checked broadcasts and lineage cuts."""
+"""Session-level helpers: shared work folders and lineage cuts."""
 
 from __future__ import annotations
 
@@ -6,12 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Largest row count a catalog-derived table may have before it is no longer broadcast
-#: explicitly; beyond it the join is left to the planner (AQE can still broadcast it at
-#: run time when its measured size is small, or fall back to a sort-merge join).
-BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,14 +45,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Meant for catalog-derived dimensions (entities, attributes, options), whose size
-    is bounded by metadata, not by data volume. A larger frame is returned unhinted so
-    the planner chooses the join by measured size.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

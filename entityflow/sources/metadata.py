@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from entityflow.functions.xml import parse_xml, strip_ws, with_parsed, xml_bool
+from entityflow.session import work_dir
 
 #: Attribute types whose values are option codes with labels.
 OPTION_TYPES = ("Picklist", "State", "Status")
@@ -25,8 +26,10 @@ RELATIONSHIP_KINDS = (
     ("ManyToOneRelationships", "many_to_one"),
     ("ManyToManyRelationships", "many_to_many"),
 )
-#: Element names a relationship list may hold; every one of them is read.
-RELATIONSHIP_ELEMENTS = ("OneToManyRelationshipMetadata", "ManyToManyRelationshipMetadata")
+#: One relationship, whatever its kind: elements are given this name before parsing, so that
+#: lists are read whole and in document order.
+RELATIONSHIP_ELEMENT = "RelationshipMetadata"
+_RELATIONSHIP_TAG = r"<(/?)(?:[\w.-]+:)?\w*Relationship(?:Metadata)?(?=[\s/>])"
 
 
 def _s(*names: str) -> list[StructField]:
@@ -57,7 +60,7 @@ _RELATIONSHIP = StructType(
         "ReferencingEntityNavigationPropertyName",
     )
 )
-_REL_LIST = StructType([StructField(n, ArrayType(_RELATIONSHIP)) for n in RELATIONSHIP_ELEMENTS])
+_REL_LIST = StructType([StructField(RELATIONSHIP_ELEMENT, ArrayType(_RELATIONSHIP))])
 ENTITY_METADATA_SCHEMA = StructType(
     _s("MetadataId", "LogicalName", "SchemaName", "PrimaryIdAttribute")
     + [StructField("Attributes", StructType([StructField("AttributeMetadata", ArrayType(_ATTRIBUTE))]))]
@@ -67,7 +70,8 @@ ENTITY_METADATA_SCHEMA = StructType(
 
 def parse_documents(org_metadata: DataFrame) -> DataFrame:
     """Decode every metadata row: ``(org, retrieved_at, xml, doc)``."""
-    parsed = parse_xml(F.col("xml"), "EntityMetadata", ENTITY_METADATA_SCHEMA)
+    xml = F.regexp_replace("xml", _RELATIONSHIP_TAG, f"<$1{RELATIONSHIP_ELEMENT}")
+    parsed = parse_xml(xml, "EntityMetadata", ENTITY_METADATA_SCHEMA)
     docs = with_parsed(org_metadata.select("org", "retrieved_at", "xml"), "_p", parsed)
     return docs.select("org", "retrieved_at", "xml", F.col("_p").getField("EntityMetadata").alias("doc"))
 
@@ -167,12 +171,7 @@ def relationships_of(docs: DataFrame) -> DataFrame:
     """
     parts = []
     for wrapper, kind in RELATIONSHIP_KINDS:
-        elements = F.concat(
-            *[
-                F.coalesce(F.col(f"doc.{wrapper}.{name}"), F.array().cast(ArrayType(_RELATIONSHIP)))
-                for name in RELATIONSHIP_ELEMENTS
-            ]
-        )
+        elements = F.col(f"doc.{wrapper}.{RELATIONSHIP_ELEMENT}")
         parts.append(
             docs.select("org", "entity", F.lit(kind).alias("kind"), F.posexplode(elements).alias("ordinal", "r"))
         )
@@ -206,7 +205,8 @@ def retrievable(attributes: DataFrame) -> DataFrame:
 class Catalog:
     """The catalog tables of all orgs, built from one read of the metadata documents.
 
-    The frames are cached: they are small (bounded by metadata) and joined many times.
+    Each build reads the documents anew and writes the parsed ones to the shared work
+    folder, so that jobs see documents that landed since and the planner knows their size.
     """
 
     documents: DataFrame
@@ -217,13 +217,16 @@ class Catalog:
 
     @classmethod
     def build(cls, org_metadata: DataFrame) -> "Catalog":
-        docs = current_documents(org_metadata).cache()
+        spark = org_metadata.sparkSession
+        parsed = work_dir(spark, "catalog-documents")
+        current_documents(org_metadata).write.parquet(parsed)
+        docs = spark.read.parquet(parsed)
         return cls(
             documents=docs,
-            entities=entities_of(docs).cache(),
-            attributes=attributes_of(docs).cache(),
-            options=options_of(docs).cache(),
-            relationships=relationships_of(docs).cache(),
+            entities=entities_of(docs),
+            attributes=attributes_of(docs),
+            options=options_of(docs),
+            relationships=relationships_of(docs),
         )
 
     def entity_attributes(self, org: str, entity: str) -> list[dict]:
@@ -246,8 +249,3 @@ class Catalog:
             .first()
         )
         return row["primary_id"] if row and row["primary_id"] else f"{entity}id"
-
-    def entity_names(self, org: str) -> list[str]:
-        return sorted(
-            r["entity"] for r in self.entities.where(F.col("org") == org).select("entity").collect()
-        )

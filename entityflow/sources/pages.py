@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from entityflow.functions.values import classify_value, keyed_map, pairs_to_map
-from entityflow.functions.xml import parse_xml, spread, strip_ws, well_formed, with_parsed, xml_bool
-from entityflow.session import checked_broadcast
+from entityflow.session import cut_lineage
+from entityflow.functions.xml import parse_xml, strip_ws, well_formed, with_parsed, xml_bool
 
 
 def _s(*names: str) -> list[StructField]:
@@ -69,6 +69,8 @@ ENVELOPE_SCHEMA = StructType(
 )
 
 PAGE_KEY = ["org", "entity", "shard", "page_no"]
+#: Page numbers are listed in arrays of at most so many.
+_STEP = 10_000
 
 
 def _fault_fields(env: Column) -> tuple[Column, Column, Column]:
@@ -113,7 +115,9 @@ def classify_responses(pages: DataFrame, records: bool = True) -> DataFrame:
     pages and count their records.
     """
     parsed = parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA if records else _lean_schema())
-    df = with_parsed(spread(pages), "_p", parsed)
+    # Fetches of a page are ranked later; dealing out the raw pages by their key spreads the
+    # parsing and saves a shuffle of the parsed ones.
+    df = with_parsed(pages.repartition(*PAGE_KEY), "_p", parsed)
     env = F.col("_p").getField("Envelope")
     header = env.getField("Header")
     result = env.getField("Body").getField("RetrieveMultipleResponse").getField("RetrieveMultipleResult")
@@ -192,7 +196,7 @@ def explode_records(
         keyed_map(pairs, convert=classify_value).alias("attrs"),
         pairs_to_map(F.coalesce(F.col("e.FormattedValues.KeyValuePairOfstringstring"), F.array())).alias("formatted"),
     )
-    pk = checked_broadcast(entities.select("org", "entity", "primary_id"))
+    pk = entities.select("org", "entity", "primary_id")
     joined = recs.join(pk, ["org", "entity"], "left")
     pk_name = F.coalesce(F.col("primary_id"), F.concat(F.col("entity"), F.lit("id")))
     return joined.select(
@@ -277,11 +281,15 @@ def audit_page_chain(pages: DataFrame) -> DataFrame:
         .withColumn("fetches", F.size(F.collect_set("message_id").over(by_page)))
         .where("_rank = 1")
         .select(*PAGE_KEY, "fetches", "more", "cookie")
-        .cache()
     )
+    pages_seen = cut_lineage(pages_seen)
     top = pages_seen.groupBy(*shard).agg(F.max("page_no").alias("top"))
     # every page number from 1 to the shard's highest ok page, bounded by that page count
-    expected = top.select(*shard, F.explode(F.sequence(F.lit(1), F.col("top"))).alias("page_no"))
+    # (in steps, so that a wild page number never makes one huge array)
+    steps = top.where("top >= 1").select(*shard, "top", F.explode(F.expr(f"sequence(0L, top div {_STEP}L)")).alias("step"))
+    expected = steps.select(
+        *shard, F.explode(F.expr(f"sequence(greatest(step * {_STEP}L, 1L), least(step * {_STEP}L + {_STEP - 1}L, top))")).cast("int").alias("page_no")
+    )
     missing = expected.join(pages_seen.select(*PAGE_KEY), PAGE_KEY, "left_anti").select(
         *shard, F.lit("missing").alias("issue"), "page_no"
     )
