@@ -288,7 +288,7 @@ def audit_page_chain(pages: DataFrame) -> DataFrame:
     # (in steps, so that a wild page number never makes one huge array)
     steps = top.where("top >= 1").select(*shard, "top", F.explode(F.expr(f"sequence(0L, top div {_STEP}L)")).alias("step"))
     expected = steps.select(
-        *shard, F.explode(F.expr(f"sequence(greatest(step * {_STEP}L, 1L), least(step * {_STEP}L + {_STEP - 1}L, top))")).cast("int").alias("page_no")
+        *shard, F.explode(F.expr(f"sequence(greatest(step * {_STEP}L, 1L), least(step * {_STEP}L + {_STEP - 1}L, top))")).alias("page_no")
     )
     missing = expected.join(pages_seen.select(*PAGE_KEY), PAGE_KEY, "left_anti").select(
         *shard, F.lit("missing").alias("issue"), "page_no"
