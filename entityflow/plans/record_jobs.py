@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from entityflow.functions.casts import DECIMAL_TEXT, INTEGER_TEXT
 from entityflow.functions.text import clean_text
-from entityflow.functions.values import has_value, last_entry
+from entityflow.functions.values import has_value, last_entry, last_wins
 from entityflow.operators import records as R
 from entityflow.operators.numbering import number_rows, skip_take
 from entityflow.operators.typed import RECORD_ARRAYS, to_typed
@@ -332,6 +332,31 @@ def check_constraints(spark: SparkSession, tables: str, org: str = "cedarprod")
     )
 
 
+def check_references(spark: SparkSession, tables: str, org: str = "cedarprod", target: str | None = None) -> DataFrame:
+    """Lookups that point to records missing from the org's extract.
+
+    The dangling references are written to ``target`` (entity, record_id, attribute, target,
+    id); returned is one row per (entity, attribute, target) with references: their number,
+    how many dangle, and how many different ids are missing.
+    """
+    records = scan(spark, tables, org, None)
+    entries = records.select("entity", "record_id", F.explode(last_wins(F.col("attributes"))).alias("e"))
+    references = entries.where("e.kind = 'reference'").select(
+        "entity", "record_id", F.col("e.key").alias("attribute"), F.col("e.target").alias("target"), F.col("e.text").alias("id")
+    )
+    # The current records' ids are those of all landed rows, so the records need not be read for them.
+    landed = read_table(spark, tables, "entity_records").where((F.col("org") == org) & F.col("record_id").isNotNull())
+    known = landed.select(F.col("entity").alias("target"), F.col("record_id").alias("id")).distinct()
+    out = target or work_dir(spark, "dangling-references")
+    references.join(known, ["target", "id"], "left_anti").select(*references.columns).write.mode("overwrite").parquet(out)
+    key = ["entity", "attribute", "target"]
+    all_of = references.groupBy(*key).agg(F.count("*").alias("references"), F.lit(0).cast("long").alias("dangling"), F.lit(0).cast("long").alias("missing"))
+    lost = spark.read.parquet(out).groupBy(*key).agg(
+        F.lit(0).cast("long").alias("references"), F.count("*").alias("dangling"), F.count_distinct("id").alias("missing")
+    )
+    return all_of.union(lost).groupBy(*key).agg(*(F.sum(c).alias(c) for c in ("references", "dangling", "missing")))
+
+
 def retrieve_by_reference(spark: SparkSession, tables: str, org: str = "cedarprod", entity: str = "contact") -> DataFrame:
     """Each record with its owning user's full name, following the owner reference."""
     recs = scan(spark, tables, org, entity)
@@ -449,7 +474,6 @@ def output_processor(
 ) -> DataFrame:
     """Render each record with a user-supplied renderer and write the lines as text."""
     recs = scan(spark, tables, org, entity)
-    from entityflow.functions.values import last_wins
 
     recs = recs.withColumn("attributes", last_wins(F.col("attributes")))
     lines = recs.select("record_id", renderer().alias("line"))

@@ -9,7 +9,7 @@ from entityflow.functions.casts import convert
 from entityflow.functions.text import clean_text, like
 from entityflow.functions.commands import parse_command
 from entityflow.operators.numbering import number_rows
-from entityflow.plans import catalog_jobs, extract_jobs, script_jobs
+from entityflow.plans import catalog_jobs, extract_jobs, record_jobs, script_jobs
 from entityflow.sources import pages as P
 from entityflow.sources.metadata import Catalog
 
@@ -105,3 +105,24 @@ def test_pre_hook_changes_what_runs(spark, data_root):
 
 def test_catalog_relationships_job(spark, tables):
     assert catalog_jobs.catalog_relationships(spark, tables).count() > 0
+
+
+def test_dangling_references_equal_a_plain_reading(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in record_jobs.check_references(spark, folder, target=scratch).collect()}
+    rows = [r for r in spark.read.parquet(f"{folder}/entity_records.parquet").collect() if r.org == "cedarprod"]
+    latest = {}
+    for r in rows:
+        latest[r.entity, r.record_id] = max(r.extracted_at, latest.get((r.entity, r.record_id), r.extracted_at))
+    current = {repr(r): r for r in rows if r.record_id is None or r.extracted_at == latest[r.entity, r.record_id]}.values()
+    want = {}
+    for r in current:
+        for key, e in {a.key: a for a in r.attributes}.items():
+            if e.kind == "reference":
+                count = want.setdefault((r.entity, key, e.target), [0, 0, set()])
+                count[0] += 1
+                if e.target is None or e.text is None or (e.target, e.text) not in latest:
+                    count[1] += 1
+                    count[2] |= {e.text} - {None}
+    assert got == {k: (n, lost, len(ids)) for k, (n, lost, ids) in want.items()}
+    assert spark.read.parquet(scratch).count() == sum(lost for _, lost, _ in want.values()) > 0
