@@ -62,8 +62,12 @@ def latest_snapshot(spark: SparkSession, root: str, columns: list[str] | None =
     return snap.select(*columns) if columns else snap.drop(_TS, _SEQ)
 
 
-def start(spark: SparkSession, tables: str, root: str, max_files_per_trigger: int = 1):
-    """Start the stream over landed change files; returns the running query."""
+def start(spark: SparkSession, tables: str, root: str, max_files_per_trigger: int = 1000, trigger: dict | None = None):
+    """Start the stream over landed change files; returns the running query.
+
+    By default it ends with the files landed so far; ``trigger`` takes other options, such as
+    ``{"processingTime": "1 minute"}`` to keep running.
+    """
     replica = read_table(spark, tables, "contact_replica")
     columns = replica.columns
     changes = read_stream(spark, tables, "contact_changes", max_files_per_trigger)
@@ -78,13 +82,13 @@ def start(spark: SparkSession, tables: str, root: str, max_files_per_trigger: in
     return (
         changes.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
 def stream_replica(
-    spark: SparkSession, tables: str, target: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, tables: str, target: str | None = None, max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Run the stream until every landed change file is processed; return the replica.
 

@@ -68,10 +68,10 @@ def test_stream_replica_resumes_after_stop(spark, data_root, scratch):
     src = _stage(data_root, scratch, ["contact_replica", "key_lines", "org_metadata"])
     files = f"{scratch}/contact_changes.parquet"
     values = _land_in_files(f"{src}/contact_changes.parquet", files, "change_file", upto=3)
-    replica_stream.stream_replica(spark, scratch, target=f"{scratch}/run")
+    replica_stream.stream_replica(spark, scratch, target=f"{scratch}/run", max_files_per_trigger=1)
     first_batches = _committed(scratch)
     _land_in_files(f"{src}/contact_changes.parquet", files, "change_file")
-    resumed = replica_stream.stream_replica(spark, scratch, target=f"{scratch}/run").collect()
+    resumed = replica_stream.stream_replica(spark, scratch, target=f"{scratch}/run", max_files_per_trigger=1).collect()
     assert _committed(scratch) == len(values)
     assert first_batches == 3
     expected = duckdb_rows(src, record_sql.STREAM_REPLICA_SQL, ["contact_replica", "contact_changes"])
@@ -83,10 +83,10 @@ def test_stream_replica_resumes_after_stop(spark, data_root, scratch):
 def test_stream_decode_pages_matches_batch_decode(spark, data_root, scratch):
     src = _stage(data_root, scratch, ["org_metadata"])
     _land_in_files(f"{src}/response_pages.parquet", f"{scratch}/response_pages.parquet", "entity", upto=5)
-    first = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run")
+    first = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run", max_files_per_trigger=1)
     assert first.count() > 0
     _land_in_files(f"{src}/response_pages.parquet", f"{scratch}/response_pages.parquet", "entity")
-    streamed = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run")
+    streamed = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run", max_files_per_trigger=1)
     batch = extract_jobs.decode_pages(spark, src)
     assert_same_bag(streamed.collect(), batch.collect())
 
@@ -98,5 +98,5 @@ def test_bad_fetch_never_removes_good_records(spark, data_root, scratch):
     routed = P.route_faults(pages)
     assert routed.where("status != 'ok'").count() > 0
     _land_in_files(f"{src}/response_pages.parquet", f"{scratch}/response_pages.parquet", "http_status")
-    streamed = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run")
+    streamed = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run", max_files_per_trigger=1)
     assert_same_bag(streamed.collect(), P.decode_pages(pages, catalog.entities).collect())
