@@ -6,7 +6,6 @@ job works on its checkpointed output with Spark joins, windows and aggregates.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,6 @@ from entityflow.sources.metadata import LOOKUP_TYPES, OPTION_TYPES
 from entityflow.sources.records import current_records
 from entityflow.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SCRIPT_ORG = "cedarprod"
 
 
@@ -257,12 +254,24 @@ def run_change_script(spark: SparkSession, tables: str, target: str | None = Non
     out = target or work_dir(spark, "change-run")
     errors = run.validated.where(F.col("outcome") == "error").select("script_id", "seq", "reason", "action", "entity")
     errors.write.mode("overwrite").parquet(f"{out}/errors")
-    n_errors = spark.read.parquet(f"{out}/errors").count()
-    if n_errors:
-        log.warning("%d invalid commands; their scripts do not run (listed in %s/errors)", n_errors, out)
+    for row in spark.read.parquet(f"{out}/errors").toLocalIterator():  # one partition at a time
+        print(f"{row.script_id} command {row.seq}: {row.reason}")
     judged, stops, final = replay(run)
     write_snapshot(run, final, f"{out}/snapshot")
-    run.validated.select(*ops.KEY, "outcome", "reason", "script_valid").write.mode("overwrite").parquet(f"{out}/outcomes")
+    happened = (
+        run.validated.select(*ops.KEY, "outcome", "reason", "script_valid", "action")
+        .join(judged.select(*ops.KEY, "failed"), ops.KEY, "left")
+        .join(stops, "script_id", "left")
+    )
+    status = (
+        F.when(~F.col("script_valid"), "not run")
+        .when(F.col("seq") > F.col("stopped_at"), "not reached")
+        .when(F.col("failed"), "failed")
+        .when(F.col("failed").isNotNull(), "applied")
+        .otherwise("skipped")
+    )
+    outcomes = happened.select(*ops.KEY, "outcome", "reason", "script_valid", status.alias("status"))
+    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
     per_script = run.validated.groupBy("script_id").agg(
         F.count(F.lit(1)).alias("commands"),
         F.count_if(F.col("outcome") == "error").alias("errors"),

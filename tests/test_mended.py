@@ -126,3 +126,12 @@ def test_dangling_references_equal_a_plain_reading(spark, data_root, scratch):
                     count[2] |= {e.text} - {None}
     assert got == {k: (n, lost, len(ids)) for k, (n, lost, ids) in want.items()}
     assert spark.read.parquet(scratch).count() == sum(lost for _, lost, _ in want.values()) > 0
+
+
+def test_outcomes_tell_what_happened_to_each_command(spark, data_root, scratch, capsys):
+    done = script_jobs.run_change_script(spark, os.path.join(data_root, "odd"), target=scratch).collect()
+    outcomes = spark.read.parquet(f"{scratch}/outcomes").collect()
+    assert len(outcomes) == sum(r.commands for r in done)
+    assert sum(o.status == "applied" for o in outcomes) == sum(r.applied for r in done) > 0
+    assert sum(o.status == "failed" for o in outcomes) == sum(r.stopped_at is not None for r in done)
+    assert len([line for line in capsys.readouterr().out.splitlines() if " command " in line]) == sum(r.errors for r in done)
