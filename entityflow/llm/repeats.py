@@ -74,7 +74,7 @@ def anchors(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray, n
     data = np.frombuffer(flat, np.uint8)[:-8]
     ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
     places = anchor_places(data)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])[places]
+    owner = np.searchsorted(ends, places, side="right")
     inside = places + ANCHOR <= ends[owner]
     places, owner = places[inside], owner[inside]
     words = np.ndarray(len(data) + 1, "<u8", flat, strides=(1,))  # eight bytes from every place on
@@ -255,8 +255,8 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, docs, places, before, sizes = (np.concatenate([_unpack(row[k]) for row in packed]) for k in range(1, 6))
         around = b"".join([pa.decompress(row[6], row[7], "zstd", asbytes=True) for row in packed])
         rows = np.full((len(keys), REACH + LENGTH), -1, np.int16)
-        row = np.repeat(np.arange(len(keys)), sizes)
-        column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes - REACH + before, sizes)
+        row = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
+        column = np.arange(len(row), dtype=np.int32) - np.repeat((np.cumsum(sizes) - sizes - REACH + before).astype(np.int32), sizes)
         rows[row, column] = np.frombuffer(around, np.uint8)
         found = marked_strings(keys, docs, rows)
         kept = np.flatnonzero(found)
