@@ -19,24 +19,22 @@ from entityflow.session import work_dir
 
 #: Texts vary from a few bytes to very long ones; so many at a time keep Python workers small.
 TEXTS_AT_A_TIME = 1000
-#: The search for repeats packs what it sends by batch, and packs larger batches better.
-REPEATS_AT_A_TIME = 5000
 
 
-def _batches_of(spark: SparkSession, rows: int) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_A_TIME)
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the quality network does not reject."""
-    _batches_of(spark, TEXTS_AT_A_TIME)
+    _bound_batches(spark)
     score = quality.quality_score(F.col("text"), jobs.quality_network(spark, tables_dir))
     return docs.where(score >= quality.BAD_BELOW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    _batches_of(spark, TEXTS_AT_A_TIME)
+    _bound_batches(spark)
     groups = simhash.near_duplicates(docs)
     return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
 
@@ -46,7 +44,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     A cut may fall inside a character; the bytes left of it are dropped.
     """
-    _batches_of(spark, REPEATS_AT_A_TIME)
+    _bound_batches(spark)
     cut = repeats.without_repeats(docs, "cut")
     text = F.when(F.size("cut.spans") == 0, F.col("text")).otherwise(repeats.whole_characters(F.col("cut.kept")))
     left = cut.where((F.size("cut.spans") == 0) | (F.octet_length("cut.kept") > 0)).withColumn("text", text)
@@ -55,14 +53,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents of which benchmark passages cover a twentieth or more."""
-    _batches_of(spark, TEXTS_AT_A_TIME)
+    _bound_batches(spark)
     hits = decontamination.benchmark_hits(F.col("text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     return docs.withColumn("hits", hits).where(~decontamination.is_contaminated(F.col("hits"))).select(docs.columns)
 
 
 def add_piece_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the SentencePiece ids of each text in ``ids``."""
-    _batches_of(spark, TEXTS_AT_A_TIME)
+    _bound_batches(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL)
     return docs.withColumn("ids", pieces.encode_pieces(F.col("text"), model))
 
