@@ -192,6 +192,20 @@ def test_bytes_after_any_context_add_up_to_one():
         assert (10 ** model._by_escapes(after)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("support", [1, 300, 1 << 23])
+def test_language_scores_use_rare_contexts(docs, texts, monkeypatch, support):
+    monkeypatch.setattr(byte_model, "SUPPORT", support)
+    read = [byte_model.normalised(t) for t in texts]
+    numbers, times = np.unique(byte_model.codes([t for i, t in enumerate(read) if i % 3]), return_counts=True)
+    counts = []
+    for k in range(byte_model.ORDER + 1):
+        low, place = np.unique(byte_model.lowest(numbers, k + 1), return_inverse=True)
+        counts.append((low, np.bincount(place, times)))
+    model = byte_model.ByteModel(counts)
+    for row in byte_model.score(docs, byte_model.train(docs.where("doc_id % 3 > 0"))).collect():
+        assert row.score == pytest.approx(model._by_escapes(byte_model.codes([read[row.doc_id]])).sum())
+
+
 def test_language_scores_without_training_texts(docs):
     scored = byte_model.score(docs.limit(5), byte_model.train(docs.limit(0))).collect()
     assert len(scored) == 5 and all(r.n_known == 0 and r.train_tokens == 0 for r in scored)
