@@ -2,8 +2,10 @@
 
 Wherever one of the common words (anchors) stands before a content word, that content word
 and the next ones form a chain; the set of a text's chains is its fingerprint. Boilerplate
-such as menus and lists has few common words and so hardly counts. A text with
-hardly any anchors uses the chains at all its words, so that it can be told from others as well.
+such as menus and lists has few common words and so hardly counts. So that texts with
+hardly any anchors can be told from others as well, every set also has some of the pairs of
+neighbouring words, chosen by their hashes alone. The rule is the same for texts of any
+length, so a small edit never changes more than a few members of a set.
 
 Sets are partitioned by their length, since sets whose lengths differ too much can't be
 similar enough; the same bound spares comparisons of single pairs. ``matches`` looks up a
@@ -26,8 +28,9 @@ ANCHORS = (
     "al con del el los las no para por se su y"
 ).split()
 CHAIN = 2
-#: A text with fewer chains behind anchors uses those at all content words, and with fewer of these its single words too.
-LEAST_CHAINS = 12
+#: Pairs of neighbouring words count if their hash is among so many lowest of the text, or a multiple of ``PAIR_SHARE``.
+LOWEST_PAIRS = 8
+PAIR_SHARE = 16
 SIMILAR = 0.8
 _MARK = "\x01"
 
@@ -38,7 +41,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def spots(text: Column, chain: int = CHAIN) -> Column:
-    """The sorted, distinct hashes of the text's chains.
+    """The sorted, distinct hashes of the text's chains and chosen pairs.
 
     A chain at the end of the text is shorter. Null and empty texts, and texts without any
     letter or digit, have none.
@@ -52,21 +55,20 @@ def spots(text: Column, chain: int = CHAIN) -> Column:
         marked = F.regexp_replace(all_words, f" (?:(?:{anchors}) )++", f" {_MARK}")
         return F.filter(F.split(marked, " "), lambda word: (word != "") & (word != _MARK))
 
-    def chains(words: Column, every: bool) -> Column:
+    def chains(words: Column) -> Column:
         def at(word: Column, k: Column) -> Column:
             joined = F.hash(*(F.ltrim(F.get(words, k + step), F.lit(_MARK)) for step in range(chain)))
-            return joined if every else F.when(word.startswith(_MARK), joined)
+            return F.when(word.startswith(_MARK), joined)
 
         return F.array_distinct(F.array_compact(F.transform(words, at)))
 
-    def chosen(all_words: Column) -> Column:
-        single = F.transform(F.filter(F.split(all_words, " "), lambda word: word != ""), lambda word: F.hash(word))
-
-        def enough(words: Column) -> Column:
-            more = F.when(F.size(words) >= LEAST_CHAINS, chains(words, every=True)).otherwise(F.array_union(chains(words, every=True), single))
-            return _let(chains(words, every=False), lambda some: F.when(F.size(some) >= LEAST_CHAINS, some).otherwise(more))
+    def pairs(words: Column) -> Column:
+        every = F.array_sort(F.array_distinct(F.transform(words, lambda word, k: F.hash(word, F.get(words, k + 1)))))
+        return _let(every, lambda found: F.array_union(F.slice(found, 1, LOWEST_PAIRS), F.filter(found, lambda h: h % PAIR_SHARE == 0)))
 
-        return F.array_sort(_let(content_words(all_words), enough))
+    def chosen(all_words: Column) -> Column:
+        single = F.filter(F.split(all_words, " "), lambda word: word != "")
+        return F.array_sort(F.array_union(_let(content_words(all_words), chains), _let(single, pairs)))
 
     return _let(spaced, chosen)
 

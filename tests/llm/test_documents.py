@@ -220,6 +220,17 @@ def test_fingerprints_compare_texts(spark, docs, texts):
     assert near == alike
 
 
+def test_copies_with_a_word_less_stay_alike_at_any_length(spark):
+    rows = []
+    for anchored in range(9, 16):
+        words = [w for k in range(30) for w in (["the"] if k < anchored else []) + [f"stone{k}"]]
+        rows += [(anchored, " ".join(words), " ".join(words[1:])), (anchored, " ".join(words), " ".join(words[:-1]))]
+    frame = spark.createDataFrame(rows, "anchored int, text string, edited string")
+    alike = spot_signatures.likeness(spot_signatures.spots(F.col("text")), spot_signatures.spots(F.col("edited")))
+    found = [r.alike for r in frame.select(alike.alias("alike")).collect()]
+    assert min(found) >= spot_signatures.SIMILAR, found
+
+
 def test_fingerprint_of_a_long_run_of_anchors(spark):
     rows = spark.createDataFrame([("the " * 100_000 + "end",)], "text string")
     assert len(rows.select(spot_signatures.spots(F.col("text")).alias("s")).first().s) > 0
