@@ -33,10 +33,19 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id come after all others, and rows may repeat an id: each has a key of
+    its own, written down so that it stays the same for every reader.
+    """
     _bound_batches(spark)
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    path = work_dir(spark, "keyed-documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = simhash.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = groups.join(keyed.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return keyed.join(kept, "row", "left_semi").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

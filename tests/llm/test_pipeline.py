@@ -7,6 +7,15 @@ import pytest
 import corpus_pipeline
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in ("stone", "river", "house", "cloud"))
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, three), (7, four), (3, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, one), (None, two), (7, three), (3, four)], key=str)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, data_root):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
