@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import byte_model, chat, decontamination, page_text, pieces, quality, repeats, simhash, spot_signatures, url_rules
+from entityflow.llm import byte_model, chat, decontamination, merkle, page_text, periodic, pieces, quality, repeats, simhash, spot_signatures, url_rules
 from entityflow.llm.url_rules import HostRule
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -177,3 +177,43 @@ def fingerprint_versions(versions: DataFrame) -> DataFrame:
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: its main text, and how many characters it has."""
     return page_text.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def verify_copies(versions: DataFrame) -> DataFrame:
+    """Per document: its proof in a manifest of all documents, and whether a copy of it still leads to the root.
+
+    ``versions`` has the columns of documents, and each copy's text in ``copy_text``.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf, copy = (merkle.row_digest(*map(F.col, [*fields, text])) for text in ("text", "copy_text"))
+    found = merkle.manifest(versions.select("doc_id", "source", leaf.alias("leaf"), copy.alias("copy")), "source", "doc_id")
+    folded = found.withColumn("folded_root", merkle.fold(F.col("copy"), F.col("path")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def find_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one with most repeats, and a digest of the text without the repeats."""
+    found = docs.select("doc_id", periodic.collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+    def stronger(best: Column, run: Column) -> Column:
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    # runs are in order of start and period, so the first of equals stays
+    best = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), stronger)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
