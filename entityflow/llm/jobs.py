@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.llm import byte_model, chat, decontamination, merkle, page_text, periodic, pieces, quality, repeats, simhash, spot_signatures, url_rules
+from entityflow.llm import byte_model, chat, decontamination, merkle, page_text, periodic, pieces, quality, repeats, simhash, spot_signatures, toxicity, url_rules
 from entityflow.llm.url_rules import HostRule
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -217,3 +217,14 @@ def find_periodic_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability that its text is toxic, and 1 where that is more likely than not.
+
+    The grammar learns from labelled documents outside the held-out fifth.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    grammar = toxicity.train_grammar(docs, _table(spark, tables_dir, "labels").where(~held_out(5, 0)))
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), toxicity.toxicity_score(F.col("text"), grammar).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
