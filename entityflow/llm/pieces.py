@@ -24,7 +24,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
-TABLE_WORDS = 250_000
+TABLE_WORDS = 100_000
 GROUP_CHARS = 1_000_000
 #: Words of more characters than this rarely repeat and do not stay in the table.
 LONG_WORD = 64

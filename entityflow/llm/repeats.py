@@ -32,6 +32,8 @@ ANCHOR = 20
 REACH = LENGTH - ANCHOR
 #: Anchors are dealt out to so many buckets for each shuffle partition; one bucket is held in memory at a time.
 BUCKETS = 4
+#: Surroundings of about so many anchors are put in order together.
+AT_A_TIME = 1 << 15
 #: Bits of an anchor's hash that tell it from others in its bucket.
 KEY_BITS = 40
 #: Bytes hashed at a time (fits a processor's cache).
@@ -249,18 +251,28 @@ def marked_strings(keys: np.ndarray, docs: np.ndarray, rows: np.ndarray) -> np.n
     return found
 
 
+def _slices(keys: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """The places of about ``most`` keys at a time, equal keys together."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(keys[order].view(np.uint64)) != 0)) if len(keys) else np.zeros(0, np.int64)
+    cuts = starts[np.flatnonzero(np.diff(starts // most, prepend=-1))]
+    return iter(np.split(order, cuts[1:]))
+
+
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From surroundings sorted by bucket, (doc_id, place, strings) where a string is repeated."""
     for packed in _buckets(batches):
         keys, docs, places, before, sizes = (np.concatenate([_unpack(row[k]) for row in packed]) for k in range(1, 6))
-        around = b"".join([pa.decompress(row[6], row[7], "zstd", asbytes=True) for row in packed])
-        rows = np.full((len(keys), REACH + LENGTH), -1, np.int16)
-        row = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
-        column = np.arange(len(row), dtype=np.int32) - np.repeat((np.cumsum(sizes) - sizes - REACH + before).astype(np.int32), sizes)
-        rows[row, column] = np.frombuffer(around, np.uint8)
-        found = marked_strings(keys, docs, rows)
-        kept = np.flatnonzero(found)
-        yield pa.record_batch([pa.array(docs[kept]), pa.array(places[kept].astype(np.int32)), pa.array(found[kept])], ["doc_id", "place", "strings"])
+        around = np.frombuffer(b"".join([pa.decompress(row[6], row[7], "zstd", asbytes=True) for row in packed]), np.uint8)
+        begins = np.cumsum(sizes) - sizes
+        for some in _slices(keys, AT_A_TIME):
+            rows = np.full((len(some), REACH + LENGTH), -1, np.int16)
+            row = np.repeat(np.arange(len(some), dtype=np.int32), sizes[some])
+            inside = np.arange(len(row), dtype=np.int64) - np.repeat(np.cumsum(sizes[some]) - sizes[some], sizes[some])
+            rows[row, inside + np.repeat(REACH - before[some], sizes[some])] = around[inside + np.repeat(begins[some], sizes[some])]
+            found = marked_strings(keys[some], docs[some], rows)
+            kept = some[found != 0]
+            yield pa.record_batch([pa.array(docs[kept]), pa.array(places[kept].astype(np.int32)), pa.array(found[found != 0])], ["doc_id", "place", "strings"])
 
 
 def covered_runs(places: np.ndarray, strings: np.ndarray) -> list[tuple[int, int]]:
@@ -273,7 +285,7 @@ def covered_runs(places: np.ndarray, strings: np.ndarray) -> list[tuple[int, int
 CUT = "struct<kept:binary,spans:array<struct<start:bigint,end:bigint>>>"
 
 
-def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, marks: pa.Array, whole: bool = False) -> pa.Array:
     out = []
     for text, found in zip(_bytes(texts), marks, strict=True):
         runs = []
@@ -282,14 +294,18 @@ def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
             runs = covered_runs(fields.field("place").to_numpy().astype(np.int64), fields.field("strings").to_numpy())
         edges = [0, *(x for run in runs for x in run), len(text)]
         kept = b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2], strict=True))
+        if whole and runs:
+            kept = kept.decode("utf-8", "ignore").encode()
         out.append({"kept": kept, "spans": [{"start": i, "end": j} for i, j in runs]})
     kind = pa.struct([("kept", pa.binary()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
     return pa.array(out, kind)
 
 
-def without_repeats(docs: DataFrame, result: str = "cut") -> DataFrame:
+def without_repeats(docs: DataFrame, result: str = "cut", whole_characters: bool = False) -> DataFrame:
     """``docs`` with a column ``result``: the bytes kept, and the spans (in bytes) removed.
 
+    A cut may fall inside a character; with ``whole_characters``, the bytes left of it go too.
+
     Texts count as UTF-8 bytes, a null text as empty. Strings are judged on the texts as
     given, not on what is left of them. Rows without a ``doc_id`` are kept whole and
     compared with nothing; rows that repeat an id count as one document for each other.
@@ -311,19 +327,10 @@ def without_repeats(docs: DataFrame, result: str = "cut") -> DataFrame:
     marks = around.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_marks, "doc_id bigint, place int, strings bigint")
     found = marks.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("place", "strings")).alias(marks_column))
     joined = docs.join(found, docs["doc_id"] == found[key], "left")
-    return joined.select(*(docs[c] for c in docs.columns), F.arrow_udf(_cut, CUT)(docs["text"], found[marks_column]).alias(result))
+    return joined.select(*(docs[c] for c in docs.columns), F.arrow_udf(lambda texts, found: _cut(texts, found, whole_characters), CUT)(docs["text"], found[marks_column]).alias(result))
 
 
 def _unused(name: str, taken: list[str]) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def whole_characters(data: Column) -> Column:
-    """UTF-8 text of bytes from which pieces were cut: parts of characters are left out."""
-
-    def decoded(batch: pa.Array) -> pa.Array:
-        return pa.array([None if t is None else t.decode("utf-8", "ignore") for t in batch.to_pylist()], pa.string())
-
-    return F.arrow_udf(decoded, "string")(data)

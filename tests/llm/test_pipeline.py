@@ -28,3 +28,18 @@ def test_pipeline_keeps_clean_documents_once(spark, data_root):
     long = [r.text for r in rows if len(r.text or "") > 200]
     assert len(set(long)) == len(long)
     assert all(r.n_chars == len(r.text) and len(r.text) <= len(docs[r.doc_id].text) for r in rows if r.text)
+
+
+def test_columns_of_any_name_survive(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    text = " ".join(f"wörd{i}" for i in range(30))
+    rows = [(1, text, 1, "a", 2.5, True), (2, "prefix " + text + " Ende", 2, None, None, None), (3, None, None, "b", 0.5, False), (4, "", 0, "", 0.0, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint, cut string, hits double, Ids boolean")
+    cut = corpus_pipeline.cut_repeats(spark, docs, folder)
+    assert cut.schema == docs.schema
+    got = {r.doc_id: r for r in cut.collect()}
+    assert got[1] == (1, text, len(text), "a", 2.5, True) and got[2].text == "prefix  Ende" and got[3].text is None and got[3].cut == "b"
+    assert sorted(corpus_pipeline.drop_contaminated(spark, docs, folder).collect()) == sorted(docs.collect())
+    if os.environ.get("TOKENIZER_DIR"):
+        ids = corpus_pipeline.add_piece_ids(spark, docs, folder)
+        assert ids.columns == [*docs.columns, "ids_"] and [r.Ids for r in ids.orderBy("doc_id").collect()] == [True, None, False, None]
