@@ -17,12 +17,21 @@ from entityflow.llm import decontamination, jobs, pieces, quality, repeats, simh
 from entityflow.session import work_dir
 
 
-#: Texts vary from a few bytes to very long ones; so many at a time keep Python workers small.
-TEXTS_AT_A_TIME = 1000
+#: Texts vary from a few bytes to very long ones; so many bytes at a time keep Python workers small.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_A_TIME)
+    """Spark reads the setting when a stage's result is written, so it holds until ``run`` puts it back."""
+    spark.conf.set(*BATCH_BYTES)
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,9 +63,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     A cut may fall inside a character; the bytes left of it are dropped.
     """
     _bound_batches(spark)
-    cut = repeats.without_repeats(docs, "cut")
-    text = F.when(F.size("cut.spans") == 0, F.col("text")).otherwise(repeats.whole_characters(F.col("cut.kept")))
-    left = cut.where((F.size("cut.spans") == 0) | (F.octet_length("cut.kept") > 0)).withColumn("text", text)
+    name = _free_name(docs, "cut")
+    cut, found = repeats.without_repeats(docs, name, whole_characters=True), F.col(name)
+    uncut = F.size(found["spans"]) == 0
+    text = F.when(uncut, F.col("text")).otherwise(found["kept"].cast("string"))
+    left = cut.where(uncut | (F.octet_length(found["kept"]) > 0)).withColumn("text", text)
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
@@ -64,14 +75,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop the documents of which benchmark passages cover a twentieth or more."""
     _bound_batches(spark)
     hits = decontamination.benchmark_hits(F.col("text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.withColumn("hits", hits).where(~decontamination.is_contaminated(F.col("hits"))).select(docs.columns)
+    name = _free_name(docs, "hits")
+    return docs.withColumn(name, hits).where(~decontamination.is_contaminated(F.col(name))).select(docs.columns)
 
 
 def add_piece_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text in ``ids``."""
+    """Add the SentencePiece ids of each text in ``ids`` (``ids_`` if the documents have such a column)."""
     _bound_batches(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL)
-    return docs.withColumn("ids", pieces.encode_pieces(F.col("text"), model))
+    return docs.withColumn(_free_name(docs, "ids"), pieces.encode_pieces(F.col("text"), model))
 
 
 STAGES = [
@@ -84,9 +96,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table."""
+    """All stages over the ``documents`` table.
+
+    Null and empty texts pass every stage that does not judge them poor; repeated rows leave one,
+    other columns stay as they are, and no documents give no rows.
+    """
     docs, folder = spark.read.parquet(f"{tables_dir}/documents.parquet"), work_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    before = spark.conf.get(BATCH_BYTES[0])
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
+    finally:
+        spark.conf.set(BATCH_BYTES[0], before)
     return docs
