@@ -30,8 +30,10 @@ LENGTH = 50
 ANCHOR = 20
 #: Bytes on either side of an anchor that a string around it can reach.
 REACH = LENGTH - ANCHOR
-#: Anchors are dealt out to so many buckets for each shuffle partition; one bucket is held in memory at a time.
+#: Anchors are dealt out to so many buckets for each shuffle partition, and to more if a bucket would have the
+#: anchors of more than ``BUCKET_BYTES`` of text; one bucket is held in memory at a time.
 BUCKETS = 4
+BUCKET_BYTES = 4 << 20
 #: Surroundings of about so many anchors are put in order together.
 AT_A_TIME = 1 << 15
 #: Bits of an anchor's hash that tell it from others in its bucket.
@@ -310,7 +312,8 @@ def without_repeats(docs: DataFrame, result: str = "cut", whole_characters: bool
     given, not on what is left of them. Rows without a ``doc_id`` are kept whole and
     compared with nothing; rows that repeat an id count as one document for each other.
     """
-    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     key, anchors_column, marks_column = (_unused(name, docs.columns) for name in ("marked_id", "anchors", "marks"))
     listed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _list_anchors(buckets), "bucket bigint, keys binary, docs binary"
