@@ -44,17 +44,16 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest id.
 
-    Rows without an id come after all others, and rows may repeat an id: each has a key of
-    its own, written down so that it stays the same for every reader.
+    Rows without an id come after all others. Rows that repeat an id are told apart by their
+    texts; of those that repeat both, one stays.
     """
     _bound_batches(spark)
-    path = work_dir(spark, "keyed-documents")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
-    keyed = spark.read.parquet(path)
-    groups = simhash.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    kept = groups.join(keyed.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
-    return keyed.join(kept, "row", "left_semi").select("doc.*")
+    name = _free_name(docs, "name")
+    own_name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"))
+    groups = simhash.near_duplicates(docs.select(own_name.alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name))
+    # The join deals rows out by name, so that its copies meet without another shuffle.
+    return docs.withColumn(name, own_name).join(first, name, "left_semi").dropDuplicates([name]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
