@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from entityflow.operators.numbering import number_rows
+
 DEFAULT_BUCKET = 4096
 
 
@@ -78,3 +80,19 @@ def sum_before(
         .withColumn(out, F.col("_inside") + F.coalesce(F.col("_before"), F.lit(0)))
         .drop(b, "_inside", "_before")
     )
+
+
+def next_after(rows: DataFrame, keys: Sequence[str], order: str, out: str, stretch_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``out``: the next larger ``order`` among rows with equal ``keys`` (null for the last).
+
+    ``rows`` has few columns and ``order`` is unique within a key. All rows are numbered in
+    (keys, order) and cut into stretches of ``stretch_size``, whatever their keys; a window looks
+    ahead inside a stretch, and the first row of the next one arrives through a join.
+    """
+    here = F.struct(*keys, order)
+    numbered = number_rows(rows, [*map(F.col, keys), F.col(order)], name="_number").withColumn("_stretch", F.floor(F.col("_number") / stretch_size))
+    first = numbered.where(F.col("_number") % stretch_size == 0).select((F.col("_stretch") - 1).alias("_stretch"), here.alias("_first"))
+    ahead = F.lead(here).over(Window.partitionBy("_stretch").orderBy("_number"))
+    following = numbered.withColumn("_ahead", ahead).join(first, "_stretch", "left").withColumn("_next", F.coalesce("_ahead", "_first"))
+    same = F.struct(*(F.col("_next")[k] for k in keys)) == F.struct(*keys)
+    return following.select(*rows.columns, F.when(same, F.col("_next")[order]).alias(out))

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entityflow.operators.asof import next_after
 from entityflow.operators.numbering import number_rows
+from entityflow.operators.typed import SourceColumn
 
 
 def version_ts() -> Column:
@@ -110,3 +112,48 @@ def version_conflicts(changes: DataFrame, columns: Sequence[str], key: str = "co
     return per_version.where(F.col("contents") > 1).select(
         key, "ts", F.col("contents").cast("bigint"), "first_seq", "last_seq", "columns"
     )
+
+
+def version_history(changes: DataFrame, replica_latest: DataFrame, columns: Sequence[str], key: str = "contactid") -> DataFrame:
+    """Every version of every record with the period it was current.
+
+    A version is (key, ts). Of rows that give the same one, the change row with the largest
+    ``change_seq`` counts, or the replica's row without any. Rows are reduced and joined by key
+    and time, so that a record with very many versions spreads over the tasks.
+    """
+    data = [c for c in columns if c not in ("auto_id", key)]
+    loaded = replica_latest.select(key, version_ts().alias("valid_from"), F.lit(None).cast("bigint").alias("change_seq"), *data)
+    versions = changes.select(key, version_ts().alias("valid_from"), "change_seq", *data).unionByName(loaded)
+    rank = F.struct(F.col("change_seq").isNotNull(), "change_seq")
+    counted = versions.groupBy(key, "valid_from").agg(F.max_by(F.struct("change_seq", *data), rank).alias("version"))
+    periods = next_after(versions.select(key, "valid_from").distinct(), [key], "valid_from", "valid_to")
+    return counted.join(periods, [key, "valid_from"]).select(key, "valid_from", "valid_to", "version.*")
+
+
+def divergence(
+    replica_latest: DataFrame, source: DataFrame, changes: DataFrame, fed_by: dict[str, SourceColumn], key: str = "contactid"
+) -> DataFrame:
+    """Columns in which a replica record differs from its current source record.
+
+    ``source`` has one current record per ``record_id``; ``fed_by`` says what feeds each replica
+    column (one without a source counts as null there). ``pending`` tells whether a change row
+    at or after the replica row's version explains the difference.
+    """
+    columns = [c for c in replica_latest.columns if c not in ("auto_id", key)]
+    nothing = SourceColumn(F.lit(None).cast("string"), F.lit(None))
+    sources = {c: fed_by.get(c, nothing) for c in columns}
+    texts = F.struct(*(s.text.cast("string").alias(c) for c, s in sources.items()))
+    values = F.struct(*(s.value.alias(c) for c, s in sources.items()))
+    current = source.select(F.col("record_id").alias(key), texts.alias("_text"), values.alias("_value"))
+    both = replica_latest.join(current, key)
+    differing = F.array_compact(F.array(*(
+        F.when(
+            ~F.col(c).eqNullSafe(F.col("_value")[c]),
+            F.struct(F.lit(c).alias("column_name"), F.col("_text")[c].alias("source_text"), F.col(c).cast("string").alias("replica_value")),
+        )
+        for c in columns
+    )))
+    found = both.select(key, version_ts().alias("_ts"), F.explode(differing).alias("d"))
+    last_change = changes.groupBy(key).agg(F.max(version_ts()).alias("_changed"))
+    pending = F.coalesce(F.col("_changed") >= F.col("_ts"), F.lit(False))
+    return found.join(last_change, key, "left").select(key, "d.*", pending.alias("pending"))

@@ -66,6 +66,11 @@ def decode_results(spark: SparkSession, tables: str) -> DataFrame:
     return P.decode_results(read_table(spark, tables, "execute_responses"))
 
 
+def settle_writes(spark: SparkSession, tables: str) -> DataFrame:
+    """Write requests settled after their retries: carried out, or the fault to act on."""
+    return P.settle_writes(read_table(spark, tables, "execute_responses"))
+
+
 def entity_records(spark: SparkSession, tables: str, org: str, entity: str, catalog: Catalog | None = None) -> DataFrame:
     """Decoded records of one org and entity, from all shards."""
     catalog = catalog or load_catalog(spark, tables)

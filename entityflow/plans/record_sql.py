@@ -222,3 +222,21 @@ SELECT contactid, ts, count(*) AS contents, min(first_seq) AS first_seq, max(las
        list_filter([{", ".join(_differs(c) for c in _DATA_COLUMNS)}], lambda x: x IS NOT NULL) AS columns
 FROM contents GROUP BY contactid, ts HAVING count(*) > 1
 """
+
+#: Every version of every contact and the period it was current.
+CONTACT_HISTORY_SQL = f"""
+WITH loaded AS (
+  SELECT * FROM contact_replica QUALIFY row_number() OVER (PARTITION BY contactid ORDER BY auto_id DESC) = 1
+), versions AS (
+  SELECT contactid, coalesce(modifiedon, createdon) AS valid_from, change_seq, {", ".join(_DATA_COLUMNS)} FROM contact_changes
+  UNION ALL
+  SELECT contactid, coalesce(modifiedon, createdon), NULL, {", ".join(_DATA_COLUMNS)} FROM loaded
+), counted AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY contactid, valid_from ORDER BY change_seq DESC NULLS LAST) = 1
+)
+SELECT contactid, valid_from, lead(valid_from) OVER (PARTITION BY contactid ORDER BY valid_from) AS valid_to,
+       change_seq, {", ".join(_DATA_COLUMNS)}
+FROM counted
+"""
+

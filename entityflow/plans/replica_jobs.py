@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entityflow.operators import replica as ops
 from entityflow.operators.numbering import number_rows
-from entityflow.operators.typed import RECORD_ARRAYS, REJECTS, rejects_of, typed_with_rejects
+from entityflow.operators.typed import RECORD_ARRAYS, REJECTS, rejects_of, source_columns, typed_with_rejects
 from entityflow.plans.catalog_jobs import load_catalog
 from entityflow.session import work_dir
 from entityflow.sources.keys import read_keys
@@ -83,3 +83,20 @@ def version_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     that disagree."""
     _, changes, columns = replica_inputs(spark, tables)
     return ops.version_conflicts(changes, [c for c in columns if c != "auto_id"])
+
+
+def contact_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of every replicated contact, with the period it was current."""
+    replica, changes, columns = replica_inputs(spark, tables)
+    return ops.version_history(changes, ops.latest_replica(replica), columns)
+
+
+def replica_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """Where replica contacts differ from their current source records, column by column.
+
+    Rows that are not ``pending`` drifted: no change row accounts for them.
+    """
+    replica, changes, _ = replica_inputs(spark, tables)
+    attributes = load_catalog(spark, tables).entity_attributes(REPLICA_ORG, REPLICA_ENTITY)
+    source = current_records(read_table(spark, tables, "source_records"), REPLICA_ORG, REPLICA_ENTITY).dropDuplicates(["record_id"])
+    return ops.divergence(ops.latest_replica(replica), source, changes, source_columns(attributes, RECORD_ARRAYS))

@@ -238,6 +238,21 @@ def decode_with_quarantine(pages: DataFrame, entities: DataFrame) -> DataFrame:
     return out.withColumn("record_id", F.when(F.col("status") == "ok", F.col("record_id")))
 
 
+def decode_fetches(pages: DataFrame) -> DataFrame:
+    """One row per landed page with all that later steps need, so that its XML is parsed once.
+
+    Columns: the page key, ``message_id``, ``fetched_at``, ``http_status``, ``status``, ``error_code``,
+    ``message``, the paging fields ``more`` and ``cookie``, and the page's ``records`` as parsed.
+    """
+    result = _result(F.col("env"))
+    return classify_responses(pages).select(
+        *PAGE_KEY, "message_id", "fetched_at", "http_status", "status", "error_code", "message",
+        xml_bool(result.getField("MoreRecords")).alias("more"),
+        result.getField("PagingCookie").alias("cookie"),
+        _entity_array(F.col("env")).alias("records"),
+    )
+
+
 def decode_pages(pages: DataFrame, entities: DataFrame) -> DataFrame:
     """Landed pages → one row per record of the winning ok fetch of each page."""
     return explode_records(winning_fetches(classify_responses(pages)), entities)
@@ -272,8 +287,12 @@ def audit_page_chain(pages: DataFrame) -> DataFrame:
     One shuffle by page key ranks the ok fetches of each page and counts their distinct
     message ids; the paging fields come from the winning fetch, as in decoding.
     """
+    return audit_summaries(page_summaries(classify_responses(pages, records=False)))
+
+
+def audit_summaries(ok: DataFrame) -> DataFrame:
+    """As :func:`audit_page_chain`, from the paging fields of ok fetches."""
     shard = ["org", "entity", "shard"]
-    ok = page_summaries(classify_responses(pages, records=False))
     by_page = Window.partitionBy(*PAGE_KEY)
     ranked = by_page.orderBy(F.col("fetched_at").desc(), F.col("message_id").asc())
     pages_seen = (
@@ -310,38 +329,74 @@ def audit_page_chain(pages: DataFrame) -> DataFrame:
     )
 
 
-def decode_results(responses: DataFrame) -> DataFrame:
-    """Write responses → one row per returned result pair (or one null pair when none)."""
-    rows = responses.dropDuplicates()
-    parsed = with_parsed(rows, "_p", parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA))
+def classify_writes(responses: DataFrame) -> DataFrame:
+    """Write responses (copies once) with ``status`` as in :func:`classify_responses`, its
+    ``error_code`` and ``message``, and what an ok one returned: ``relates_to``, ``response_name``, ``pairs``."""
+    parsed = with_parsed(responses.dropDuplicates(), "_p", parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA))
     env = F.col("_p").getField("Envelope")
     header = env.getField("Header")
     result = env.getField("Body").getField("ExecuteResponse").getField("ExecuteResult")
-    good = (
-        F.col("http_status").between(200, 299)
-        & well_formed(F.col("xml"), F.col("_p"))
-        & env.getField("Body").getField("Fault").isNull()
-        & header.getField("Action").isNotNull()
-        & header.getField("RelatesTo").isNotNull()
-        & result.getField("ResponseName").isNotNull()
+    has_fault, fault_code, fault_message = _fault_fields(env)
+    shaped = (
+        header.getField("Action").isNotNull() & header.getField("RelatesTo").isNotNull() & result.getField("ResponseName").isNotNull()
+    )
+    status = (
+        F.when(~F.coalesce(well_formed(F.col("xml"), F.col("_p")), F.lit(False)), "malformed")
+        .when(has_fault, "fault")
+        .when(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)), "http_error")
+        .when(~shaped, "wrong_shape")
+        .otherwise("ok")
     )
-    kept = parsed.where(good).select(
+    judged = parsed.withColumn("status", status)
+    error_code = F.when(F.col("status") == "fault", fault_code).when(F.col("status") == "http_error", F.col("http_status"))
+    return judged.select(
         "message_id",
         "received_at",
+        "status",
+        error_code.cast("int").alias("error_code"),
+        F.when(F.col("status") == "fault", fault_message).cast("string").alias("message"),
         header.getField("RelatesTo").alias("relates_to"),
         result.getField("ResponseName").alias("response_name"),
         result.getField("Results").getField("KeyValuePairOfstringanyType").alias("pairs"),
     )
-    v = F.col("kv.value")
-    value_text = F.coalesce(v.getField("Id"), v.getField("Value"), v.getField("_VALUE"))
-    return kept.select(
-        "message_id", "received_at", "relates_to", "response_name", F.explode_outer("pairs").alias("kv")
-    ).select(
+
+
+def _result_text(value: Column) -> Column:
+    """The text of a returned value: an id, an option's code, or text; '' for an empty element."""
+    text = F.coalesce(value.getField("Id"), value.getField("Value"), value.getField("_VALUE"), F.lit(""))
+    return F.when(value.isNotNull(), text)
+
+
+def decode_results(responses: DataFrame) -> DataFrame:
+    """Write responses → one row per returned result pair (or one null pair when none)."""
+    kept = classify_writes(responses).where(F.col("status") == "ok")
+    key = ["message_id", "received_at", "relates_to", "response_name"]
+    return kept.select(*key, F.explode_outer("pairs").alias("kv")).select(
+        *key, F.col("kv.key").alias("result_key"), F.when(F.col("kv").isNotNull(), _result_text(F.col("kv.value"))).alias("result_value")
+    )
+
+
+def settle_writes(responses: DataFrame) -> DataFrame:
+    """One row per write request (``message_id``): its outcome after all retries.
+
+    A request that succeeded once stays carried out, whatever came later; otherwise its latest
+    response tells what to act on. Both are maxima by time, so responses may come in any order
+    and a request with very many of them is reduced before it is shuffled.
+    """
+    judged = classify_writes(responses)
+    ids = F.filter("pairs", lambda kv: kv["key"] == "id")
+    created = _result_text(F.try_element_at(ids, F.lit(-1))["value"])
+    told = judged.select(
         "message_id",
-        "received_at",
-        "relates_to",
-        "response_name",
-        F.col("kv.key").alias("result_key"),
-        F.when(F.col("kv").isNotNull(), F.when(v.isNotNull(), F.coalesce(value_text, F.lit(""))))
-        .alias("result_value"),
+        F.struct(F.col("status") == "ok", "received_at").alias("rank"),
+        F.struct(
+            "status",
+            F.when(F.col("status") == "ok", F.col("response_name")).alias("response_name"),
+            F.when(F.col("status") == "ok", created).alias("created_id"),
+            "error_code",
+            "message",
+            F.col("received_at").alias("settled_at"),
+        ).alias("outcome"),
     )
+    settled = told.groupBy("message_id").agg(F.count("*").alias("attempts"), F.max_by("outcome", "rank").alias("outcome"))
+    return settled.select("message_id", "attempts", "outcome.*")

@@ -13,6 +13,7 @@ TABLES = {
     "entity_records": "records decoded earlier, one row per record",
     "contact_replica": "typed contact replica as last loaded",
     "contact_changes": "change files for the contact replica, one row per changed version",
+    "source_records": "the replica's contacts as decoded from their source org",
     "script_lines": "change scripts, one JSON command per row",
     "link_requests": "associate and disassociate requests",
     "execute_responses": "responses to write requests",

@@ -27,6 +27,7 @@ CASES = {
     "detect_deleted_records": (replica_jobs.detect_deleted_records, record_sql.DETECT_DELETED_RECORDS_SQL),
     "late_changes": (replica_jobs.late_changes, record_sql.LATE_CHANGES_SQL),
     "version_conflicts": (replica_jobs.version_conflicts, record_sql.VERSION_CONFLICTS_SQL),
+    "contact_history": (replica_jobs.contact_history, record_sql.CONTACT_HISTORY_SQL),
     "refresh_replica": (replica_jobs.refresh_replica, record_sql.REFRESH_REPLICA_SQL),
     "stream_replica": (replica_stream.stream_replica, record_sql.STREAM_REPLICA_SQL),
     "retrieve_by_reference": (record_jobs.retrieve_by_reference, record_sql.RETRIEVE_BY_REFERENCE_SQL),
