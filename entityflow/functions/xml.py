@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 XML_OPTIONS = {
     "ignoreNamespace": "true",
@@ -21,21 +21,28 @@ XML_OPTIONS = {
 
 _WRAPPER = "entityflow-document"
 _PROBE = "wellformed"
+#: Where Spark collects elements without a column of their own, and text between elements.
+_OTHERS, _TEXT = "xs_any", "_VALUE"
 
 
 def parse_xml(xml: Column, root: str, root_schema: StructType) -> Column:
-    """Parse ``xml`` into ``struct<wellformed, <root>: root_schema>``.
+    """Parse ``xml``; :func:`document` and :func:`well_formed` read the result.
 
-    A leading XML declaration is dropped so the document can be nested in the wrapper.
+    A leading XML declaration and document type are dropped so the document can be nested in the wrapper.
     """
     body = F.regexp_replace(xml, r"^\s*<\?xml[^>]*\?>", "")
+    body = F.regexp_replace(body, r"^\s*<!DOCTYPE[^>\[]*>", "")
     wrapped = F.concat(F.lit(f"<{_WRAPPER}><{_PROBE}/>"), body, F.lit(f"</{_WRAPPER}>"))
-    schema = StructType(
-        [StructField(_PROBE, StringType()), StructField(root, root_schema)]
-    )
+    others = [StructField(_OTHERS, ArrayType(StringType())), StructField(_TEXT, StringType())]
+    schema = StructType([StructField(_PROBE, StringType()), StructField(root, ArrayType(root_schema)), *others])
     return F.from_xml(wrapped, schema, XML_OPTIONS)
 
 
+def document(parsed: Column, root: str) -> Column:
+    """The parsed root element; null if the document has another one."""
+    return F.get(parsed.getField(root), F.lit(0))
+
+
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add ``parsed`` as column ``name``, evaluated exactly once per row.
 
@@ -46,27 +53,11 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
-def well_formed(xml: Column, parsed: Column) -> Column:
-    """True when ``xml`` is a non-empty, well-formed document with one root element.
-
-    The parser reads documents inside a wrapper and so accepts two roots side by side; the
-    root's end tag must therefore come once, at the end.
-    """
-    trimmed = F.regexp_replace(xml, r"\A\s+|\s+\z", "")
-    root = F.regexp_extract(trimmed, r"\A(?:<[?!][^>]*>\s*)*<([^\s/>]+)", 1)
-    end_tag = F.concat(F.lit("</"), root, F.lit(">"))
-    without = F.replace(trimmed, end_tag, F.lit(""))
-    one_root = (F.length(trimmed) - F.length(without) <= F.length(end_tag)) & (
-        (F.length(trimmed) == F.length(without)) | trimmed.endswith(end_tag)
-    )
-    return (
-        xml.isNotNull()
-        & (trimmed != "")
-        & trimmed.startswith("<")
-        & trimmed.endswith(">")
-        & one_root
-        & parsed.getField(_PROBE).isNotNull()
-    )
+def well_formed(parsed: Column, root: str) -> Column:
+    """True when the parsed text was a well-formed document: one root element, whatever its name, and no text beside it."""
+    roots = F.coalesce(F.size(parsed.getField(root)), F.lit(0)) + F.coalesce(F.size(parsed.getField(_OTHERS)), F.lit(0))
+    beside = F.coalesce(parsed.getField(_TEXT), F.lit("")).rlike(r"\S")
+    return F.coalesce(parsed.getField(_PROBE).isNotNull() & (roots == 1) & ~beside, F.lit(False))
 
 
 def strip_ws(c: Column) -> Column:

@@ -8,9 +8,9 @@ commands on the driver:
   ``$lastupdatedid`` / ``$lastdeletedid`` by pointer jumping (log-many rounds);
 * replay computes liveness with an as-of lookup of each record's previous create or
   delete in the global order, and attribute values with ``max_by`` per attribute.
-  The rule that a script stops at its first failure is solved as a fixpoint over the
-  scripts' stop points: every round fixes the outcome of at least one more command
-  in global order, and in practice two or three rounds suffice.
+  One look at all commands finds where each script would stop if all others ran whole.
+  Only scripts that share created or deleted records with one that stopped are judged
+  again: each group of them in order, in one pass.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from entityflow.functions.casts import INSTANT_TEXT
 from entityflow.functions.commands import parse_commands
 from entityflow.functions.values import last_wins
 from entityflow.operators.asof import last_before
+from entityflow.operators.components import component_roots
 from entityflow.operators.numbering import number_rows
 from entityflow.session import cut_lineage
 from entityflow.sources.metadata import LOOKUP_TYPES, OPTION_TYPES, Catalog
@@ -240,10 +242,12 @@ def resolve(commands: DataFrame, checks: DataFrame) -> DataFrame:
     step1 = last_before(rows, ["script_id", "name"], "_o", "_v", "_resolved").where(F.col("field").isNotNull())
     resolved_plain = step1.select(*KEY, "field", "written", F.coalesce("_resolved", "written").alias("resolved"))
 
-    # 2. built-in names defined by updates and deletes: find the defining command
-    changes = cmds.where(F.col("action").isin("update", "delete")).select(
+    # 2. built-in names defined by updates, deletes and creates of that refid: find the defining command
+    named = (F.col("action") == "create") & F.col("refid").isin(*BUILTIN_NAMES)
+    defining = cmds.where(F.col("action").isin("update", "delete") | named)
+    changes = defining.select(
         "script_id",
-        F.when(F.col("action") == "update", "lastupdatedid").otherwise("lastdeletedid").alias("name"),
+        F.when(named, F.col("refid")).when(F.col("action") == "update", "lastupdatedid").otherwise("lastdeletedid").alias("name"),
         (F.col("seq") * 2 + 1).alias("_o"),
         F.col("seq").alias("_v"),
         F.lit(None).cast("string").alias("field"),
@@ -260,11 +264,14 @@ def resolve(commands: DataFrame, checks: DataFrame) -> DataFrame:
 
     # resolved id of each update/delete; a built-in id points at its definer
     own = (
-        cmds.where(F.col("action").isin("update", "delete"))
-        .select(*KEY, "id")
+        defining.select(*KEY, F.coalesce("_create_id", "id").alias("id"), F.col("_create_id").isNotNull().alias("_new"))
         .join(resolved_plain.where(F.col("field") == "id").select(*KEY, "resolved"), KEY, "left")
         .join(definer.where(F.col("field") == "id").select(*KEY, F.col("_definer").alias("ptr")), KEY, "left")
-        .select(*KEY, F.when(F.col("ptr").isNull(), F.coalesce("resolved", "id")).alias("val"), "ptr")
+        .select(
+            *KEY,
+            F.when(F.col("_new"), F.col("id")).when(F.col("ptr").isNull(), F.coalesce("resolved", "id")).alias("val"),
+            F.when(~F.col("_new"), F.col("ptr")).alias("ptr"),
+        )
     )
     nodes = _jump(own)
 
@@ -342,37 +349,108 @@ def liveness(cmds: DataFrame, base_ids: DataFrame) -> DataFrame:
     )
 
 
+#: Scripts that depend on each other are replayed in one task up to so many commands together.
+TOGETHER = 200_000
+
+
+def until(cmds: DataFrame, stops: DataFrame) -> DataFrame:
+    """Commands up to each script's stop; the failing one stays in, as it changes nothing."""
+    reached = F.col("stopped_at").isNull() | (F.col("seq") <= F.col("stopped_at"))
+    return cmds.join(stops, "script_id", "left").where(reached).drop("stopped_at")
+
+
+def _first(failing: DataFrame) -> DataFrame:
+    return failing.groupBy("script_id").agg(F.min("seq").alias("stopped_at"))
+
+
+def _replay_group(commands: pd.DataFrame) -> pd.DataFrame:
+    """Where the scripts of one group stop, running their commands in order."""
+    live: dict[tuple, bool] = {}
+    stopped: dict[str, int] = {}
+    ordered = commands.sort_values("gidx")
+    for script, seq, action, entity, record, there in zip(*(ordered[c] for c in ("script_id", "seq", "action", "entity", "record_id", "there")), strict=True):
+        if script in stopped:
+            continue
+        if action == "create":
+            live[entity, record] = True
+        elif action == "refused" or not live.get((entity, record), there):
+            stopped[script] = seq
+        elif action == "delete":
+            live[entity, record] = False
+    return pd.DataFrame({"script_id": list(stopped), "stopped_at": list(stopped.values())})
+
+
+def _by_rounds(cmds: DataFrame, base_ids: DataFrame, stops: DataFrame) -> DataFrame:
+    """Stops of scripts too many for one task: judged over and over until no stop moves."""
+    while True:
+        judged = liveness(until(cmds, stops).where("action <> 'refused'"), base_ids)
+        failing = judged.where("failed").select(*KEY).unionByName(until(cmds, stops).where("action = 'refused'").select(*KEY))
+        moved = cut_lineage(_first(failing))
+        if _same_stops(stops, moved):
+            return moved
+        stops = moved
+
+
+def find_stops(cmds: DataFrame, base_ids: DataFrame, together: int = TOGETHER) -> DataFrame:
+    """The first failing command of each script that has one: ``script_id``, ``stopped_at``.
+
+    ``cmds`` are changes and refused callbacks (action ``refused``), with ``gidx``. A script's stop depends
+    on another only if that one stopped before a create or delete of a record both act on. Such
+    scripts form groups; what a chain of them comes to is found in one pass over their commands.
+    """
+    judged = cut_lineage(liveness(cmds, base_ids))
+    stops = cut_lineage(_first(judged.where("failed or action = 'refused'").select(*KEY)))
+    record = ["entity", "record_id"]
+    events = judged.where(F.col("action").isin("create", "delete"))
+    undone = events.join(stops, "script_id").where("seq > stopped_at").select(*record).distinct()
+    touching = judged.where("record_id is not null").select("script_id", *record).distinct()
+    # records that several scripts act on, one of them by creating or deleting it
+    ends = F.min("script_id") != F.max("script_id")
+    shared = touching.join(events.select(*record).distinct(), record, "left_semi").groupBy(*record).agg(ends.alias("several")).where("several")
+    moving = undone.join(shared, record, "left_semi")
+    if moving.isEmpty():
+        return stops
+    node = F.concat(F.lit("record "), F.to_json(F.array(*record)))  # smaller than any script's, and so than its own group's
+    links = touching.join(shared, record, "left_semi").select(F.concat(F.lit("script "), "script_id").alias("a"), node.alias("b"))
+    groups = component_roots(links)
+    nodes = groups.unionByName(groups.select(F.col("root").alias("node"), "root")).distinct()
+    affected = nodes.join(moving.select(node.alias("node")), "node", "left_semi").select("root").distinct()
+    member = groups.where(F.col("node").startswith("script ")).join(affected, "root", "left_semi").select(F.expr("substring(node, 8)").alias("script_id"), "root")
+    again = cut_lineage(cmds.join(member, "script_id").join(base_ids.select(*record, F.lit(True).alias("there")), record, "left").fillna(False, ["there"]))
+    sizes = again.groupBy("root").agg((F.count("*") <= together).alias("small"))
+    dealt = again.join(sizes, "root")
+    settled = dealt.where("small").groupBy("root").applyInPandas(_replay_group, "script_id string, stopped_at bigint")
+    large = dealt.where("not small").select(*cmds.columns)
+    if not large.isEmpty():
+        settled = settled.unionByName(_by_rounds(large, base_ids, stops.join(large.select("script_id").distinct(), "script_id", "left_semi")))
+    return cut_lineage(stops.join(member, "script_id", "left_anti").unionByName(settled))
+
+
 def stop_at_first_failure(
     cmds: DataFrame,
     base_ids: DataFrame,
-    callback_failures: Callable[[DataFrame], DataFrame] | None = None,
+    refused_callbacks: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Replay with the rule that a script's first failure ends it.
 
     ``cmds`` holds the commands that run, with ``gidx``; callbacks among them fail
-    when ``callback_failures`` (given the commands still running) lists them. Returns
-    (changes up to each script's stop, with ``live``/``failed``; stops per script:
+    when ``refused_callbacks`` (given the commands reached) lists them. What a callback sees
+    depends on all commands before it, so callbacks are asked again until their answers stay.
+    Returns (changes up to each script's stop, with ``live``/``failed``; stops per script:
     script_id, stopped_at). Changes that did not fail are the effective ones.
     """
     cmds = cut_lineage(cmds)
-    stops = None
-    effective = cmds
-    while True:
-        judged = liveness(effective.where(F.col("action").isin(*CHANGES)), base_ids)
-        failing = judged.where("failed").select("script_id", "seq")
-        if callback_failures is not None:
-            failing = failing.unionByName(callback_failures(effective).select("script_id", "seq"))
-        new_stops = cut_lineage(failing.groupBy("script_id").agg(F.min("seq").alias("stopped_at")))
-        if stops is not None and _same_stops(stops, new_stops):
+    changes = cmds.where(F.col("action").isin(*CHANGES))
+    stops = find_stops(changes, base_ids)
+    refused = None
+    while refused_callbacks is not None:
+        now = cut_lineage(_first(refused_callbacks(until(cmds, stops)).select(*KEY)))
+        if now.isEmpty() if refused is None else _same_stops(refused, now):
             break
-        stops = new_stops
-        effective = cut_lineage(
-            cmds.join(stops, "script_id", "left")
-            # the failing command stays in: it is judged again but changes nothing
-            .where(F.col("stopped_at").isNull() | (F.col("seq") <= F.col("stopped_at")))
-            .drop("stopped_at")
-        )
-    return cut_lineage(judged), stops
+        refused = now
+        told = cmds.join(refused.withColumnRenamed("stopped_at", "seq"), KEY, "left_semi").withColumn("action", F.lit("refused"))
+        stops = find_stops(changes.unionByName(told), base_ids)
+    return cut_lineage(liveness(until(changes, stops), base_ids)), stops
 
 
 def _same_stops(a: DataFrame, b: DataFrame) -> bool:

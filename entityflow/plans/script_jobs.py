@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entityflow.operators import scripts as ops
@@ -169,16 +169,14 @@ def contested_records(spark: SparkSession, tables: str) -> DataFrame:
     """
     run = ScriptRun(spark, tables)
     changes = ops.change_commands(run.running(), run.resolved()).where(F.col("record_id").isNotNull())
-    per_script = changes.groupBy("entity", "record_id", "script_id").agg(
-        F.count(F.lit(1)).alias("commands"),
-        F.collect_set("action").alias("actions"),
-    )
+    used = {action: F.max(F.col("action") == action).alias(action) for action in sorted(ops.CHANGES)}
+    per_script = changes.groupBy("entity", "record_id", "script_id").agg(F.count(F.lit(1)).alias("commands"), *used.values())
     per_record = per_script.groupBy("entity", "record_id").agg(
         F.count(F.lit(1)).alias("scripts"),
         F.sum("commands").alias("commands"),
         F.min("script_id").alias("first_script"),
         F.max("script_id").alias("last_script"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("actions")))).alias("actions"),
+        F.array_compact(F.array(*(F.when(F.max(action), F.lit(action)) for action in used))).alias("actions"),
     )
     return per_record.where(F.col("scripts") >= 2).select(
         "entity", "record_id", F.col("scripts").cast("bigint"), F.col("commands").cast("bigint"),
@@ -203,13 +201,10 @@ def write_snapshot(run: ScriptRun, final: DataFrame, target: str) -> None:
     rows.write.mode("overwrite").partitionBy("entity").parquet(target)
 
 
-def replay(run: ScriptRun, callback_check: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def replay(run: ScriptRun) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(judged changes, stops, final records) of valid scripts run in order."""
-    cmds, resolved = run.ordered_changes(with_callbacks=callback_check is not None)
-    failures = None
-    if callback_check is not None:
-        failures = _callback_failures(run, callback_check)
-    judged, stops = ops.stop_at_first_failure(cmds, run.base_ids(), failures)
+    cmds, resolved = run.ordered_changes()
+    judged, stops = ops.stop_at_first_failure(cmds, run.base_ids())
     effective = judged.where(~F.col("failed"))
     final = cut_lineage(ops.final_records(effective, run.values(resolved), run.base()))
     return judged, stops, final
@@ -300,14 +295,18 @@ CHECK_SCHEMA = "struct<check:string,entity:string,atLeast:bigint,atMost:bigint>"
 def count_check(callbacks: DataFrame) -> DataFrame:
     """Default user check for callbacks: ``{"check": "count", "entity": e, "atLeast": n,
     "atMost": m}`` passes when the live record count of ``e`` at that point is within
-    the bounds. Other checks pass. Returns (script_id, seq, passed)."""
+    the bounds. Other checks pass. The count is carried on as ``observed_count``."""
     c = F.from_json("context", CHECK_SCHEMA)
     is_count = c.getField("check") == "count"
     ok = (
         F.coalesce(F.col("live_count") >= c.getField("atLeast"), F.lit(True))
         & F.coalesce(F.col("live_count") <= c.getField("atMost"), F.lit(True))
     )
-    return callbacks.select("script_id", "seq", F.when(is_count, ok).otherwise(F.lit(True)).alias("passed"))
+    return callbacks.select(
+        *ops.KEY,
+        F.when(is_count, ok).otherwise(F.lit(True)).alias("passed"),
+        F.create_map(F.lit("observed_count"), F.col("live_count").cast("string")).alias("added"),
+    )
 
 
 def _callback_counts(run: ScriptRun) -> Callable[[DataFrame], DataFrame]:
@@ -344,40 +343,60 @@ def _callback_counts(run: ScriptRun) -> Callable[[DataFrame], DataFrame]:
     return counts
 
 
-def _callback_failures(run: ScriptRun, check: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+TEXTS = "map<string,string>"
+
+
+def _extended(context: Column, more: Column) -> Column:
+    """One map of texts with the entries of both; those of ``more`` win."""
+    added = F.coalesce(more, F.create_map().cast(TEXTS))
+    return F.map_concat(F.map_filter(context, lambda k, _: ~F.map_contains_key(added, k)), added)
+
+
+def _callback_answers(run: ScriptRun, check: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """Given the commands reached, every callback with what ``check`` says of it.
+
+    What passing callbacks add is carried on to the later ones of their script. All are asked at
+    once, and again with what the earlier ones added, until no answer changes: as often as the
+    longest chain of callbacks that rely on each other, not once per callback.
+    """
     counts = _callback_counts(run)
+    earlier = Window.partitionBy("script_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    nothing = F.create_map().cast(TEXTS)
 
-    def failures(effective: DataFrame) -> DataFrame:
-        return check(counts(effective)).where(~F.col("passed")).select(*ops.KEY)
+    def answers(reached: DataFrame) -> DataFrame:
+        asked = cut_lineage(counts(reached).withColumn("carried", nothing))
+        told = None
+        while True:
+            answered = cut_lineage(asked.join(check(asked).select(*ops.KEY, "passed", F.col("added").cast(TEXTS).alias("added")), ops.KEY))
+            digest = answered.agg(F.count("*"), F.sum(F.xxhash64(*ops.KEY, "passed", F.to_json("added")).cast("decimal(38,0)"))).first()
+            if digest == told:
+                return answered
+            told = digest
+            before = F.collect_list(F.when(F.col("passed"), F.col("added"))).over(earlier)
+            asked = answered.withColumn("carried", F.aggregate(before, nothing, _extended)).drop("passed", "added")
 
-    return failures
+    return answers
 
 
 def script_checkpoints(
     spark: SparkSession, tables: str, check: Callable[[DataFrame], DataFrame] = count_check
 ) -> DataFrame:
-    """Valid scripts run in order with a user check at each callback: a failed check
-    stops its script, a passing one extends the script's context with the observed
-    count. Returns one row per callback reached: script_id, seq, entity, live_count,
-    passed, context (the extended context when it passed)."""
+    """Valid scripts run in order with a user check at each callback: a failed check stops its
+    script, a passing one extends the context that the script's later callbacks see.
+
+    ``check`` gets one row per callback: script_id, seq, its own ``context`` (JSON), ``entity`` and its
+    ``live_count`` at that point, and in ``carried`` what earlier callbacks of the script added (a map of
+    texts, the latest value of a name). It returns script_id, seq, ``passed`` and ``added`` (such a map or null).
+    The result has one row per callback reached: script_id, seq, entity, live_count, passed, and the
+    context after it: its own, over what was carried on, under what it added if it passed."""
     run = ScriptRun(spark, tables)
-    _, stops, _ = replay(run, check)
     cmds, _ = run.ordered_changes(with_callbacks=True)
-    reached = cmds.join(stops, "script_id", "left").where(
-        F.col("stopped_at").isNull() | (F.col("seq") <= F.col("stopped_at"))
-    ).drop("stopped_at")
-    counted = _callback_counts(run)(reached)
-    verdict = check(counted)
-    extended = F.when(
-        F.col("passed"),
-        F.to_json(
-            F.map_concat(
-                F.coalesce(F.from_json("context", "map<string,string>"), F.create_map().cast("map<string,string>")),
-                F.create_map(F.lit("observed_count"), F.col("live_count").cast("string")),
-            )
-        ),
-    ).otherwise(F.col("context"))
-    return counted.join(verdict, ops.KEY).select(*ops.KEY, "entity", "live_count", "passed", extended.alias("context"))
+    answers = _callback_answers(run, check)
+    _, stops = ops.stop_at_first_failure(cmds, run.base_ids(), lambda reached: answers(reached).where(~F.col("passed")))
+    own = F.coalesce(F.from_json("context", TEXTS), F.create_map().cast(TEXTS))
+    known = _extended(F.col("carried"), own)
+    context = F.when(F.col("passed"), _extended(known, F.col("added"))).otherwise(known)
+    return answers(ops.until(cmds, stops)).select(*ops.KEY, "entity", "live_count", "passed", F.to_json(context).alias("context"))
 
 
 def default_pre_hook(commands: DataFrame) -> DataFrame:

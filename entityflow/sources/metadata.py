@@ -7,13 +7,15 @@ to these tables, which are bounded by metadata size, not by data volume.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
+from xml.parsers import expat
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from entityflow.functions.xml import parse_xml, strip_ws, with_parsed, xml_bool
+from entityflow.functions.xml import document, parse_xml, strip_ws, with_parsed, xml_bool
 from entityflow.session import work_dir
 
 #: Attribute types whose values are option codes with labels.
@@ -26,10 +28,16 @@ RELATIONSHIP_KINDS = (
     ("ManyToOneRelationships", "many_to_one"),
     ("ManyToManyRelationships", "many_to_many"),
 )
-#: One relationship, whatever its kind: elements are given this name before parsing, so that
-#: lists are read whole and in document order.
-RELATIONSHIP_ELEMENT = "RelationshipMetadata"
-_RELATIONSHIP_TAG = r"<(/?)(?:[\w.-]+:)?\w*Relationship(?:Metadata)?(?=[\s/>])"
+#: What a relationship element says, in the catalog's names.
+RELATIONSHIP_FIELDS = {
+    "SchemaName": "schema_name",
+    "ReferencedEntity": "referenced_entity",
+    "ReferencedAttribute": "referenced_attribute",
+    "ReferencingEntity": "referencing_entity",
+    "ReferencingAttribute": "referencing_attribute",
+    "ReferencedEntityNavigationPropertyName": "referenced_nav",
+    "ReferencingEntityNavigationPropertyName": "referencing_nav",
+}
 
 
 def _s(*names: str) -> list[StructField]:
@@ -53,33 +61,23 @@ _ATTRIBUTE = StructType(
         StructField("OptionSet", _OPTION_SET),
     ]
 )
-_RELATIONSHIP = StructType(
-    _s(
-        "SchemaName", "ReferencedEntity", "ReferencedAttribute", "ReferencingEntity",
-        "ReferencingAttribute", "ReferencedEntityNavigationPropertyName",
-        "ReferencingEntityNavigationPropertyName",
-    )
-)
-_REL_LIST = StructType([StructField(RELATIONSHIP_ELEMENT, ArrayType(_RELATIONSHIP))])
 ENTITY_METADATA_SCHEMA = StructType(
     _s("MetadataId", "LogicalName", "SchemaName", "PrimaryIdAttribute")
     + [StructField("Attributes", StructType([StructField("AttributeMetadata", ArrayType(_ATTRIBUTE))]))]
-    + [StructField(w, _REL_LIST) for w, _ in RELATIONSHIP_KINDS]
 )
 
 
 def parse_documents(org_metadata: DataFrame) -> DataFrame:
     """Decode every metadata row: ``(org, retrieved_at, xml, doc)``."""
-    xml = F.regexp_replace("xml", _RELATIONSHIP_TAG, f"<$1{RELATIONSHIP_ELEMENT}")
-    parsed = parse_xml(xml, "EntityMetadata", ENTITY_METADATA_SCHEMA)
+    parsed = parse_xml(F.col("xml"), "EntityMetadata", ENTITY_METADATA_SCHEMA)
     docs = with_parsed(org_metadata.select("org", "retrieved_at", "xml"), "_p", parsed)
-    return docs.select("org", "retrieved_at", "xml", F.col("_p").getField("EntityMetadata").alias("doc"))
+    return docs.select("org", "retrieved_at", "xml", document(F.col("_p"), "EntityMetadata").alias("doc"))
 
 
 def current_documents(org_metadata: DataFrame) -> DataFrame:
     """Per (org, entity), the document with the latest ``retrieved_at``.
 
-    ``(org, entity, retrieved_at, doc)``; exact repeats collapse, and the document text
+    ``(org, entity, retrieved_at, doc, xml)``; exact repeats collapse, and the document text
     breaks a tie so the choice is deterministic.
     """
     docs = parse_documents(org_metadata.select("org", "retrieved_at", "xml").dropDuplicates())
@@ -88,7 +86,7 @@ def current_documents(org_metadata: DataFrame) -> DataFrame:
     return (
         docs.withColumn("_rank", F.row_number().over(w))
         .where("_rank = 1")
-        .select("org", "entity", "retrieved_at", "doc")
+        .select("org", "entity", "retrieved_at", "doc", "xml")
     )
 
 
@@ -163,37 +161,43 @@ def options_of(docs: DataFrame) -> DataFrame:
     )
 
 
+def read_relationships(xml: str) -> list[dict]:
+    """The elements of a document's relationship lists, whatever their names, in document order.
+
+    Spark's XML reader needs to know the names of elements, hence this small reader.
+    """
+    kinds, path, found, seen = dict(RELATIONSHIP_KINDS), [], [], Counter()
+
+    def start(name: str, _: dict) -> None:
+        path.append(name.rpartition(":")[2])
+        if len(path) == 3 and path[1] in kinds:
+            kind = kinds[path[1]]
+            found.append({"kind": kind, "ordinal": seen[kind], **dict.fromkeys(RELATIONSHIP_FIELDS.values(), "")})
+            seen[kind] += 1
+
+    def text(data: str) -> None:
+        if len(path) == 4 and path[1] in kinds and path[3] in RELATIONSHIP_FIELDS:
+            found[-1][RELATIONSHIP_FIELDS[path[3]]] += data
+
+    parser = expat.ParserCreate("utf-8")  # prefixes need no declaration
+    parser.StartElementHandler, parser.CharacterDataHandler = start, text
+    parser.EndElementHandler = lambda _: path.pop()
+    try:
+        parser.Parse(xml.strip().encode(), True)
+    except expat.ExpatError:
+        return []
+    return found
+
+
 def relationships_of(docs: DataFrame) -> DataFrame:
     """Every relationship element of the three lists, tagged with its kind.
 
     ``ordinal`` is the element's position within its list. Missing endpoint fields
     become empty strings.
     """
-    parts = []
-    for wrapper, kind in RELATIONSHIP_KINDS:
-        elements = F.col(f"doc.{wrapper}.{RELATIONSHIP_ELEMENT}")
-        parts.append(
-            docs.select("org", "entity", F.lit(kind).alias("kind"), F.posexplode(elements).alias("ordinal", "r"))
-        )
-    rels = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    r = F.col("r")
-
-    def text(field):
-        return F.coalesce(r.getField(field), F.lit(""))
-
-    return rels.select(
-        "org",
-        "entity",
-        "kind",
-        F.col("ordinal").cast("int").alias("ordinal"),
-        text("SchemaName").alias("schema_name"),
-        text("ReferencedEntity").alias("referenced_entity"),
-        text("ReferencedAttribute").alias("referenced_attribute"),
-        text("ReferencingEntity").alias("referencing_entity"),
-        text("ReferencingAttribute").alias("referencing_attribute"),
-        text("ReferencedEntityNavigationPropertyName").alias("referenced_nav"),
-        text("ReferencingEntityNavigationPropertyName").alias("referencing_nav"),
-    )
+    fields = ",".join(f"{f}:string" for f in RELATIONSHIP_FIELDS.values())
+    read = F.udf(lambda xml: read_relationships(xml), f"array<struct<kind:string,ordinal:int,{fields}>>")
+    return docs.select("org", "entity", F.explode(read("xml")).alias("r")).select("org", "entity", "r.*")
 
 
 def retrievable(attributes: DataFrame) -> DataFrame:

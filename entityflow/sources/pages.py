@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from entityflow.functions.values import classify_value, keyed_map, pairs_to_map
 from entityflow.session import cut_lineage
-from entityflow.functions.xml import parse_xml, strip_ws, well_formed, with_parsed, xml_bool
+from entityflow.functions.xml import document, parse_xml, strip_ws, well_formed, with_parsed, xml_bool
 
 
 def _s(*names: str) -> list[StructField]:
@@ -118,7 +118,7 @@ def classify_responses(pages: DataFrame, records: bool = True) -> DataFrame:
     # Fetches of a page are ranked later; dealing out the raw pages by their key spreads the
     # parsing and saves a shuffle of the parsed ones.
     df = with_parsed(pages.repartition(*PAGE_KEY), "_p", parsed)
-    env = F.col("_p").getField("Envelope")
+    env = document(F.col("_p"), "Envelope")
     header = env.getField("Header")
     result = env.getField("Body").getField("RetrieveMultipleResponse").getField("RetrieveMultipleResult")
     has_fault, fault_code, fault_message = _fault_fields(env)
@@ -129,7 +129,7 @@ def classify_responses(pages: DataFrame, records: bool = True) -> DataFrame:
         & result.getField("EntityName").isNotNull()
         & result.getField("MoreRecords").isNotNull()
     )
-    wf = well_formed(F.col("xml"), F.col("_p"))
+    wf = well_formed(F.col("_p"), "Envelope")
     status = (
         F.when(~wf, "malformed")
         .when(has_fault, "fault")
@@ -333,7 +333,7 @@ def classify_writes(responses: DataFrame) -> DataFrame:
     """Write responses (copies once) with ``status`` as in :func:`classify_responses`, its
     ``error_code`` and ``message``, and what an ok one returned: ``relates_to``, ``response_name``, ``pairs``."""
     parsed = with_parsed(responses.dropDuplicates(), "_p", parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA))
-    env = F.col("_p").getField("Envelope")
+    env = document(F.col("_p"), "Envelope")
     header = env.getField("Header")
     result = env.getField("Body").getField("ExecuteResponse").getField("ExecuteResult")
     has_fault, fault_code, fault_message = _fault_fields(env)
@@ -341,7 +341,7 @@ def classify_writes(responses: DataFrame) -> DataFrame:
         header.getField("Action").isNotNull() & header.getField("RelatesTo").isNotNull() & result.getField("ResponseName").isNotNull()
     )
     status = (
-        F.when(~F.coalesce(well_formed(F.col("xml"), F.col("_p")), F.lit(False)), "malformed")
+        F.when(~well_formed(F.col("_p"), "Envelope"), "malformed")
         .when(has_fault, "fault")
         .when(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)), "http_error")
         .when(~shaped, "wrong_shape")

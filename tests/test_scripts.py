@@ -1,8 +1,11 @@
 """Change-script jobs against a command-by-command Python replay of the same scripts."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from entityflow.operators import scripts as ops
 from entityflow.plans import script_jobs as jobs
 from entityflow.sources.metadata import Catalog as SparkCatalog
 from entityflow.sources.tables import read_table
@@ -161,3 +164,77 @@ def test_contested_records_equal_a_per_record_tally(spark, world):
         if len(t["scripts"]) >= 2
     ]
     assert_same_bag(jobs.contested_records(spark, tables).collect(), expected)
+
+
+def _landed(spark, folder, lines, records):
+    """Made-up tables for the script jobs: accounts only, with their ids and names."""
+    def texts(*names):
+        return "".join(
+            f"<AttributeMetadata><LogicalName>{n}</LogicalName><AttributeType>{t}</AttributeType><IsValidForRead>true</IsValidForRead></AttributeMetadata>"
+            for n, t in names
+        )
+
+    xml = (
+        "<EntityMetadata><LogicalName>account</LogicalName><SchemaName>Account</SchemaName><PrimaryIdAttribute>accountid</PrimaryIdAttribute>"
+        f"<Attributes>{texts(('accountid', 'Uniqueidentifier'), ('name', 'String'))}</Attributes></EntityMetadata>"
+    )
+    spark.createDataFrame([(ORG, "2026-01-01", xml)], "org string, retrieved_at string, xml string").withColumn("retrieved_at", F.col("retrieved_at").cast("timestamp")).write.parquet(f"{folder}/org_metadata.parquet")
+    spark.createDataFrame(lines, "script_id string, seq bigint, command string").write.parquet(f"{folder}/script_lines.parquet")
+    entry = "array<struct<key:string,kind:string,text:string,type:string,target:string>>"
+    rows = [(ORG, "account", i, [("accountid", "typed", i, "guid", None), ("name", "typed", i, "string", None)]) for i in records]
+    made = spark.createDataFrame(rows, f"org string, entity string, record_id string, attributes {entry}")
+    made.select("*", F.array().cast("array<struct<key:string,value:string>>").alias("formatted"), F.lit("2026-01-01").cast("timestamp").alias("extracted_at")).write.parquet(f"{folder}/entity_records.parquet")
+
+
+def _command(action, record=None, **more):
+    fields = {"action": action, "entity": "account", **({"id": record} if record else {}), **more}
+    return json.dumps(fields | ({"attributes": {"name": "new"}} if action in ("create", "update") else {}))
+
+
+def test_chain_of_dependent_scripts_takes_one_more_look(spark, scratch, monkeypatch):
+    """Each script deletes a record unless the one before stopped it: every second one goes through."""
+    lines = [("s000", 1, _command("delete", "r0"))]
+    for k in range(1, 101):
+        # fails if the script before has deleted r(k-1); otherwise goes on to delete rk
+        lines += [(f"s{k:03}", 1, _command("update", f"r{k - 1}")), (f"s{k:03}", 2, _command("delete", f"r{k}"))]
+    _landed(spark, scratch, lines, [f"r{k}" for k in range(101)])
+    looks = []
+    judge = ops.liveness
+    monkeypatch.setattr(ops, "liveness", lambda *a: looks.append(1) or judge(*a))
+    expected = {f"r{k}" for k in range(0, 101, 2)}
+    got = {r.record_id: r.deleted for r in jobs.apply_script(spark, scratch).collect()}
+    assert {r for r, deleted in got.items() if deleted} == expected and len(looks) <= 3
+    # too many for one task: the same by rounds
+    run = jobs.ScriptRun(spark, scratch)
+    cmds, _ = run.ordered_changes()
+    short = cmds.where("script_id < 's012'")
+    together, by_rounds = (sorted(map(tuple, ops.find_stops(short, run.base_ids(), most).collect())) for most in (10**6, 5))
+    assert together == by_rounds == [(f"s{k:03}", 1) for k in range(1, 12, 2)]
+
+
+def test_create_defines_its_refid_even_if_built_in(spark, scratch):
+    lines = [
+        ("s", 1, _command("update", "r0")), ("s", 2, _command("create", refid="lastupdatedid")), ("s", 3, _command("update", "$lastupdatedid")),
+        ("s", 4, _command("delete", "$lastupdatedid")), ("s", 5, _command("create", refid="lastdeletedid")), ("s", 6, _command("delete", "$lastdeletedid")),
+    ]
+    _landed(spark, scratch, lines, ["r0"])
+    got = {r.seq: r.resolved for r in jobs.resolve_refids(spark, scratch).collect()}
+    made, other = ref.create_id("s", 2), ref.create_id("s", 5)
+    assert got == {1: "r0", 3: made, 4: made, 6: other}
+
+
+def test_callbacks_see_what_earlier_ones_added(spark, scratch):
+    def check(callbacks):
+        """Counts callbacks on; one that wants a number passes only if it was told that number."""
+        told = F.coalesce(F.col("carried")["steps"].cast("int"), F.lit(0))
+        wanted = F.get_json_object("context", "$.after").cast("int")
+        return callbacks.select("script_id", "seq", F.coalesce(wanted == told, F.lit(True)).alias("passed"), F.create_map(F.lit("steps"), (told + 1).cast("string")).alias("added"))
+
+    def callback(**context):
+        return _command("callback", context={"entity": "account", **context})
+
+    lines = [("a", 1, callback()), ("a", 2, callback()), ("a", 3, _command("delete", "r0")), ("a", 4, callback(after=2)), ("a", 5, callback(after=7)), ("a", 6, _command("delete", "r1"))]
+    lines += [("b", 1, callback(after=0)), ("b", 2, _command("update", "r1")), ("b", 3, callback(steps="own"))]
+    _landed(spark, scratch, lines, ["r0", "r1"])
+    got = {(r.script_id, r.seq): (r.live_count, r.passed, json.loads(r.context).get("steps")) for r in jobs.script_checkpoints(spark, scratch, check).collect()}
+    assert got == {("a", 1): (2, True, "1"), ("a", 2): (2, True, "2"), ("a", 4): (1, True, "3"), ("a", 5): (1, False, "3"), ("b", 1): (1, True, "1"), ("b", 3): (1, True, "2")}
