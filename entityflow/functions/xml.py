@@ -55,7 +55,7 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
 
 def well_formed(parsed: Column, root: str) -> Column:
     """True when the parsed text was a well-formed document: one root element, whatever its name, and no text beside it."""
-    roots = F.coalesce(F.size(parsed.getField(root)), F.lit(0)) + F.coalesce(F.size(parsed.getField(_OTHERS)), F.lit(0))
+    roots = F.coalesce(F.array_size(parsed.getField(root)), F.lit(0)) + F.coalesce(F.array_size(parsed.getField(_OTHERS)), F.lit(0))
     beside = F.coalesce(parsed.getField(_TEXT), F.lit("")).rlike(r"\S")
     return F.coalesce(parsed.getField(_PROBE).isNotNull() & (roots == 1) & ~beside, F.lit(False))
 

@@ -115,9 +115,7 @@ def classify_responses(pages: DataFrame, records: bool = True) -> DataFrame:
     pages and count their records.
     """
     parsed = parse_xml(F.col("xml"), "Envelope", ENVELOPE_SCHEMA if records else _lean_schema())
-    # Fetches of a page are ranked later; dealing out the raw pages by their key spreads the
-    # parsing and saves a shuffle of the parsed ones.
-    df = with_parsed(pages.repartition(*PAGE_KEY), "_p", parsed)
+    df = with_parsed(pages, "_p", parsed)
     env = document(F.col("_p"), "Envelope")
     header = env.getField("Header")
     result = env.getField("Body").getField("RetrieveMultipleResponse").getField("RetrieveMultipleResult")
@@ -255,7 +253,7 @@ def decode_fetches(pages: DataFrame) -> DataFrame:
 
 def decode_pages(pages: DataFrame, entities: DataFrame) -> DataFrame:
     """Landed pages → one row per record of the winning ok fetch of each page."""
-    return explode_records(winning_fetches(classify_responses(pages)), entities)
+    return explode_records(winning_fetches(decode_fetches(pages)), entities, records=F.col("records"))
 
 
 def count_records(pages: DataFrame) -> DataFrame:
@@ -263,10 +261,10 @@ def count_records(pages: DataFrame) -> DataFrame:
 
     Parses only what classification needs plus the record elements themselves.
     """
-    winners = winning_fetches(classify_responses(pages, records=False))
-    ents = _result(F.col("env")).getField("Entities").getField("Entity")
-    n = F.when(ents.isNull(), F.lit(0)).otherwise(F.size(ents))
-    return winners.groupBy("org", "entity").agg(F.sum(n).cast("bigint").alias("count"))
+    counted = F.coalesce(F.array_size(_entity_array(F.col("env"))), F.lit(0)).alias("n")
+    # Counted before fetches are ranked, so that only numbers move.
+    fetches = classify_responses(pages, records=False).select(*PAGE_KEY, "status", "fetched_at", "message_id", counted)
+    return winning_fetches(fetches).groupBy("org", "entity").agg(F.sum("n").cast("bigint").alias("count"))
 
 
 def page_summaries(classified: DataFrame) -> DataFrame:

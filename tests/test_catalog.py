@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from entityflow.sources.metadata import Catalog
+from entityflow.sources.metadata import Catalog, read_relationships
 from entityflow.sources.tables import read_table
 from tests import xml_reference as ref
 from tests.helpers import assert_same_bag
@@ -64,3 +64,12 @@ def test_undeclared_prefixes_decode(spark):
         "formactivationstate", "Picklist", 31, None, True)
     opts = [(r.position, r.label, r.code) for r in cat.options.orderBy("position").collect()]
     assert opts == [(0, "Inactive", 0), (1, "Active", 1)]
+
+
+def test_relationship_elements_of_any_name():
+    xml = """<m:EntityMetadata><m:OneToManyRelationships><m:Link><SchemaName> a &amp; &lt;b </SchemaName><ReferencedEntity>x</ReferencedEntity>
+    <Deep><SchemaName>no</SchemaName></Deep></m:Link><Other/></m:OneToManyRelationships><ManyToManyRelationships><Link><SchemaName>c</SchemaName></Link>
+    </ManyToManyRelationships><Attributes><Link><SchemaName>d</SchemaName></Link></Attributes></m:EntityMetadata>"""
+    got = [(r["kind"], r["ordinal"], r["schema_name"], r["referenced_entity"]) for r in read_relationships(xml)]
+    assert got == [("one_to_many", 0, " a & <b ", "x"), ("one_to_many", 1, "", ""), ("many_to_many", 0, "c", "")]
+    assert read_relationships("<a><b></a>") == []

@@ -49,3 +49,18 @@ def test_single_pass_staging_equals_decode_and_routing(landed):
         [r.asDict() for r in P.route_faults(pages).where("status != 'ok'").select(*route_cols).collect()],
     )
     assert staged.where("status != 'ok' and record_id is not null").count() == 0
+
+
+# Made up for the test: documents with something beside or inside their root.
+ROOTS = {
+    "<a/><b/>": "malformed", "<a/><a/>": "malformed", "<a/>text": "malformed", "text": "malformed", " ": "malformed", "<a><b></a>": "malformed",
+    "<a>x</a><!-- behind -->": "wrong_shape", "<a><a>inside</a></a>": "wrong_shape", "<!-- before --><a/>\n": "wrong_shape",
+    "<?xml version='1.0'?><!DOCTYPE html><html/>": "wrong_shape",
+}
+
+
+def test_a_page_has_one_root(spark):
+    pages = spark.createDataFrame([("o", "e", 1, 1, 200, None, x, x) for x in ROOTS], "org string, entity string, shard bigint, page_no int, http_status int, fetched_at timestamp, message_id string, xml string")
+    routed = P.route_faults(pages)
+    assert {r.message_id: r.status for r in routed.collect()} == ROOTS
+    assert "Exchange" not in routed._jdf.queryExecution().executedPlan().toString()

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from entityflow.plans import extract_jobs, record_sql
 from entityflow.sources import pages as P
@@ -87,8 +88,31 @@ def test_stream_decode_pages_matches_batch_decode(spark, data_root, scratch):
     assert first.count() > 0
     _land_in_files(f"{src}/response_pages.parquet", f"{scratch}/response_pages.parquet", "entity")
     streamed = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run", max_files_per_trigger=1)
-    batch = extract_jobs.decode_pages(spark, src)
-    assert_same_bag(streamed.collect(), batch.collect())
+    batch = extract_jobs.decode_pages(spark, src).collect()
+    assert_same_bag(streamed.collect(), batch)
+    # a stop after the merge, before its parts are in place: the batch comes again and nothing changes
+    last = max(os.listdir(f"{scratch}/run/_checkpoint/commits"), key=lambda n: int(n.strip(".").split(".")[0]))
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{scratch}/run/_checkpoint/commits/{name}"):
+            os.rename(f"{scratch}/run/_checkpoint/commits/{name}", f"{scratch}/undone-{name}")
+    again = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run", max_files_per_trigger=1)
+    assert_same_bag(again.collect(), batch)
+
+
+def test_later_fetch_without_records_empties_its_page(spark, data_root, scratch):
+    src = _stage(data_root, scratch, ["org_metadata"])
+    pages = read_table(spark, src, "response_pages")
+    catalog = Catalog.build(read_table(spark, src, "org_metadata"))
+    first = P.decode_pages(pages, catalog.entities).first()
+    landed = pages.where((F.col("org") == first.org) & (F.col("entity") == first.entity))
+    page = (F.col("shard") == first.shard) & (F.col("page_no") == first.page_no)
+    emptied = landed.where(page).withColumn("xml", F.regexp_replace("xml", r"(?s)<(\w+:)?Entities>.*</(\w+:)?Entities>", ""))
+    emptied = emptied.withColumn("fetched_at", F.expr("fetched_at + interval 1 day")).withColumn("message_id", F.concat("message_id", F.lit("-again")))
+    landed.coalesce(1).write.mode("append").parquet(f"{scratch}/response_pages.parquet")
+    before = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run").count()
+    emptied.coalesce(1).write.mode("append").parquet(f"{scratch}/response_pages.parquet")
+    after = pages_stream.stream_decode_pages(spark, scratch, target=f"{scratch}/run")
+    assert after.where(page).isEmpty() and 0 < after.count() < before
 
 
 def test_bad_fetch_never_removes_good_records(spark, data_root, scratch):
