@@ -18,14 +18,23 @@ from entityflow.session import cut_lineage
 _PARTITION_SHIFT = 33
 
 
+#: Up to so many rows from the start are found by a top-k sort; more are numbered.
+TOP_ROWS = 100_000
+
+
+def total_order(df: DataFrame, order: list[Column]) -> list[Column]:
+    """``order``, with rows that tie ordered by a hash of their contents, so that they spread over partitions."""
+    plain = [F.col(f"`{c}`").cast("string") if "map<" in kind else F.col(f"`{c}`") for c, kind in df.dtypes]
+    return [*order, F.xxhash64(*plain)]
+
+
 def number_rows(df: DataFrame, order: list[Column], start: int = 0, name: str = "idx") -> DataFrame:
     """Add ``name``: start, start+1, ... in ``order``; ties get consecutive numbers.
 
     Rows that tie, such as records without an id, are ordered by a hash of their contents,
     so that many of them spread over several partitions.
     """
-    plain = [F.col(f"`{c}`").cast("string") if "map<" in kind else F.col(f"`{c}`") for c, kind in df.dtypes]
-    order = [*order, F.xxhash64(*plain)]
+    order = total_order(df, order)
     local = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -49,6 +58,8 @@ def number_rows(df: DataFrame, order: list[Column], start: int = 0, name: str =
 
 def skip_take(df: DataFrame, order: list[Column], drop: int = 0, take: int | None = None, name: str = "idx") -> DataFrame:
     """Rows with ``drop <= idx < drop + take`` (no upper bound without ``take``)."""
+    if take is not None and drop + take <= TOP_ROWS:
+        df = df.orderBy(*total_order(df, order)).limit(drop + take)
     numbered = number_rows(df, order, 0, name)
     cond = F.col(name) >= drop
     if take is not None:

@@ -19,7 +19,7 @@ from entityflow.operators import catalog as catalog_ops
 from entityflow.operators.numbering import number_rows
 from entityflow.operators.typed import RECORD_MAPS, REJECTS, rejects_of, typed_with_rejects
 from entityflow.plans.catalog_jobs import load_catalog
-from entityflow.plans.sinks import append_new, read_csv_strings, write_lines
+from entityflow.plans.sinks import append_new, in_order, write_lines
 from entityflow.session import work_dir
 from entityflow.sources import pages as P
 from entityflow.sources.keys import read_keys as read_key_lines
@@ -190,11 +190,7 @@ def export_records(records: DataFrame, attributes: Sequence[dict], target: str,
     # counted as the lines are written; the observation sits above the sort, so the
     # range-partitioning sample job does not feed it
     written = Observation()
-    lines = (
-        records.orderBy(F.col("record_id").asc_nulls_last())
-        .select(line.alias("value"))
-        .observe(written, F.count(F.lit(1)).alias("rows"))
-    )
+    lines = in_order(records, [F.col("record_id")], line).observe(written, F.count(F.lit(1)).alias("rows"))
     write_lines(lines, target, header=header, single_file=single_file)
     return int(written.get["rows"])
 
@@ -214,8 +210,9 @@ def export_entities_csv(
     patterns: Sequence[str] = EXPORT_PATTERNS,
     target: str | None = None,
     in_flight: int = 2,
+    single_file: bool = True,
 ) -> DataFrame:
-    """Export each selected entity of an org to ``<entity>.csv``.
+    """Export each selected entity of an org to ``<entity>.csv`` (a folder of ordered parts without ``single_file``).
 
     Each page is parsed once: one pass stages the decoded records and the quarantined
     pages together, partitioned by status and entity. Each entity's export then reads
@@ -238,7 +235,7 @@ def export_entities_csv(
     def export_one(name: str) -> tuple[str, int | None, str | None]:
         try:
             attrs = catalog.entity_attributes(org, name)
-            return name, export_records(ok.where(F.col("entity") == name), attrs, f"{out}/{name}.csv"), None
+            return name, export_records(ok.where(F.col("entity") == name), attrs, f"{out}/{name}.csv", single_file), None
         except Exception as exc:  # one entity's failure must not stop the others
             log.warning("export of %s failed: %s", name, exc)
             return name, None, str(exc)

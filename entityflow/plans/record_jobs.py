@@ -19,7 +19,7 @@ from entityflow.operators import records as R
 from entityflow.operators.numbering import number_rows, skip_take
 from entityflow.operators.typed import RECORD_ARRAYS, to_typed
 from entityflow.plans.catalog_jobs import load_catalog
-from entityflow.plans.sinks import ordered_part_names, read_csv_strings, write_lines
+from entityflow.plans.sinks import in_order, ordered_part_names, read_csv_strings, write_lines
 from entityflow.session import work_dir
 from entityflow.sources.metadata import LOOKUP_TYPES, OPTION_TYPES, retrievable
 from entityflow.sources.records import current_records
@@ -133,7 +133,7 @@ def export_csv(
     line = F.concat_ws(",", *[clean_text(c) for _, c in cols])
     out = target or work_dir(spark, "csv")
     path = f"{out}/{entity}.csv"
-    lines = scan(spark, tables, org, entity).orderBy(*order_by_id()).select(line.alias("value"))
+    lines = in_order(scan(spark, tables, org, entity), [F.col("record_id")], line)
     write_lines(lines, path, header=",".join(n for n, _ in cols))
     return read_csv_strings(spark, path)
 
@@ -152,12 +152,7 @@ def export_parts_csv(
     out = target or work_dir(spark, "csv-parts")
     folder = f"{out}/{entity}.csv.d"
     written = Observation()
-    lines = (
-        scan(spark, tables, org, entity)
-        .orderBy(*order_by_id())
-        .select(line.alias("value"))
-        .observe(written, F.count(F.lit(1)).alias("rows"))
-    )
+    lines = in_order(scan(spark, tables, org, entity), [F.col("record_id")], line).observe(written, F.count(F.lit(1)).alias("rows"))
     write_lines(lines, folder, header=",".join(n for n, _ in cols), single_file=False)
     parts = len(ordered_part_names(spark, folder))
     return spark.createDataFrame(
