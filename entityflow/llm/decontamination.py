@@ -24,6 +24,8 @@ WINDOW_WORDS = 13
 #: A document is contaminated if at least this share of its words is covered (1 in 20).
 CONTAMINATED_SHARE = 20
 MAX_BENCHMARK_BYTES = 64 << 20
+#: Windows of about so many characters of items are searched for at a time (some 170 MB in a Python worker).
+PART_CHARS = 1 << 20
 
 _IS_WORD = [48 <= b <= 57 or 97 <= (b | 32) <= 122 and b < 128 or b >= 128 for b in range(256)]
 #: Lower-cases A-Z and turns every separating byte into a space.
@@ -76,24 +78,39 @@ class Scanner:
         self.automaton.make_automaton()
         self.empty = not patterns
 
-    def scan(self, text: str | None) -> dict:
-        """Word counts, found items and covered character spans of one text."""
-        found = words((text or "").encode())
-        out = {"n_words": len(found), "n_hit": 0, "items": [], "spans": []}
+    def find(self, found: list[bytes]) -> list[tuple[int, tuple[int, frozenset[str]]]]:
+        """(last word, (length, items)) of every item window in a text's words."""
         if self.empty or not found:
-            return out
+            return []
         number = self.numbers.get
-        matches = list(self.automaton.iter(tuple([number(w, 0) for w in found])))
-        if matches:
-            runs = covered([(last, length) for last, (length, _) in matches])
-            places = [m.span() for m in _WORD.finditer(text)]
-            out["n_hit"] = sum(end - first for first, end in runs)
-            out["items"] = sorted(set().union(*(ids for _, (_, ids) in matches)))
-            out["spans"] = [{"start": places[first][0], "end": places[end - 1][1]} for first, end in runs]
-        return out
-
-
-@lru_cache(maxsize=2)
+        return list(self.automaton.iter(tuple([number(w, 0) for w in found])))
+
+
+def report(text: str | None, n_words: int, matches: list[tuple[int, tuple[int, frozenset[str]]]]) -> dict:
+    """Word counts, found items and covered character spans of one text."""
+    out = {"n_words": n_words, "n_hit": 0, "items": [], "spans": []}
+    if matches:
+        runs = covered(sorted((last, length) for last, (length, _) in matches))
+        places = [m.span() for m in _WORD.finditer(text)]
+        out["n_hit"] = sum(end - first for first, end in runs)
+        out["items"] = sorted(set().union(*(ids for _, (_, ids) in matches)))
+        out["spans"] = [{"start": places[first][0], "end": places[end - 1][1]} for first, end in runs]
+    return out
+
+
+def in_parts(items: list[tuple[str, str]], most: int) -> list[tuple[tuple[str, str], ...]]:
+    """Items in parts of about ``most`` characters of text, at least one."""
+    parts, size = [[]], 0
+    for item in items:
+        if size > most:
+            parts.append([])
+            size = 0
+        parts[-1].append(item)
+        size += len(item[1])
+    return [tuple(part) for part in parts]
+
+
+@lru_cache(maxsize=1)
 def _scanner(items: tuple[tuple[str, str], ...], window: int) -> Scanner:
     return Scanner(list(items), window)
 
@@ -115,7 +132,7 @@ def benchmark_hits(text: Column, benchmark: DataFrame, window: int = WINDOW_WORD
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark holds {size} bytes of text; at most {MAX_BENCHMARK_BYTES} can be sent to every executor")
-    shared = benchmark.sparkSession.sparkContext.broadcast(tuple(sorted((r[0], r[1]) for r in rows.collect())))
+    shared = benchmark.sparkSession.sparkContext.broadcast(in_parts(sorted((r[0], r[1]) for r in rows.collect()), PART_CHARS))
     kind = pa.struct(
         [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
          ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
@@ -123,8 +140,13 @@ def benchmark_hits(text: Column, benchmark: DataFrame, window: int = WINDOW_WORD
 
     @F.arrow_udf(HITS)
     def hits(texts: pa.Array) -> pa.Array:
-        scanner = _scanner(shared.value, window)
-        return pa.array([scanner.scan(t.as_py()) for t in texts], kind)
+        data = texts.to_pylist()
+        matches: list[list] = [[] for _ in data]
+        for part in shared.value:
+            scanner = _scanner(part, window)
+            for text, found in zip(data, matches, strict=True):
+                found += scanner.find(words((text or "").encode()))
+        return pa.array([report(t, len(words((t or "").encode())), found) for t, found in zip(data, matches, strict=True)], kind)
 
     return hits(text)
 

@@ -43,8 +43,7 @@ _TOKEN = re.compile(
 )
 _NAMED = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _SLOT = "#"
-#: A folded group has at most so many tokens.
-GROUP = 12
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 def tokens(html: str) -> Iterator[tuple[str, str, str]]:
@@ -58,17 +57,20 @@ def tokens(html: str) -> Iterator[tuple[str, str, str]]:
 
 
 def _is_aside(name: str, names: str) -> bool:
-    return name in ASIDE or bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    """Whether an element never holds main text; a heading's id only repeats its words."""
+    return name in ASIDE or bool(names) and name not in HEADINGS and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def fold(stream: list[str]) -> list[str]:
     """Fold groups that directly follow an equal group into one, marked ``+``."""
     out: list[str] = []
+    plain: list[str] = []
     for token in stream:
         out.append(token)
-        for size in range(1, min(GROUP, len(out) // 2) + 1):
-            if [t.rstrip("+") for t in out[-size:]] == [t.rstrip("+") for t in out[-2 * size : -size]]:
-                del out[-size:]
+        plain.append(token.rstrip("+"))
+        for size in range(1, len(out) // 2 + 1):
+            if plain[-1 - size] == plain[-1] and plain[-size:] == plain[-2 * size : -size]:
+                del out[-size:], plain[-size:]
                 out[-size:] = [t if t.endswith("+") else t + "+" for t in out[-size:]]
                 break
     return out
@@ -101,31 +103,37 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
 def main_element(wrapper: list[str]) -> str:
     """The element of a wrapper that holds the article, with its names; empty if none stands out.
 
-    That is an ``article`` or ``main`` element, else one named as content, else the one with
-    the most paragraphs directly in it.
+    That is an ``article``, else ``main``, else one named as content, else the one with the most
+    paragraphs directly in it. Of several, one that does not repeat (as teasers do) comes first,
+    then the one with more paragraphs, then the earlier one.
     """
-    slots: dict[str, int] = {}
+    rank: dict[str, int] = {}
+    once: dict[str, bool] = {}
+    paragraphs: dict[str, int] = {}
     path: list[str] = []
-    for token in (t.rstrip("?+") for t in wrapper):
+    for read in wrapper:
+        token = read.rstrip("?+")
         if token == _SLOT or not token:
             continue
         name, *names = token.strip("/").split(".")
         if token.startswith("/"):
-            if token[1:].split(".")[0] in [p.split(".")[0] for p in path]:
+            if name in [p.split(".")[0] for p in path]:
                 while path.pop().split(".")[0] != name:
                     pass
             continue
         inside = any(_is_aside(p.split(".")[0], " ".join(p.split(".")[1:])) for p in path)
         if not inside and not _is_aside(name, " ".join(names)):
-            if name in ("article", "main"):
-                slots[token] = slots.get(token, 0) + 10_000 * (2 if name == "article" else 1)
-            elif name in ("div", "section") and not MAIN_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(names))):
-                slots[token] = slots.get(token, 0) + 1_000
+            named = name in ("div", "section") and not MAIN_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(names)))
+            if name in ("article", "main") or named:
+                once[token] = token not in once and not read.endswith("+")
+                rank[token] = {"article": 3, "main": 2}.get(name, 1)
             elif name == "p" and path:
-                slots[path[-1]] = slots.get(path[-1], 0) + 1
+                rank.setdefault(path[-1], 0)
+                for around in path if rank[path[-1]] else path[-1:]:
+                    paragraphs[around] = paragraphs.get(around, 0) + (2 if read.endswith("+") else 1)
         if name not in EMPTY and name != "p":
             path.append(token)
-    return max(slots, key=lambda t: (slots[t], t)) if slots else ""
+    return max(rank, key=lambda t: (rank[t], once.get(t, True), paragraphs.get(t, 0)), default="")
 
 
 def main_text(html: str | None, element: str) -> str:
@@ -133,6 +141,7 @@ def main_text(html: str | None, element: str) -> str:
     read = list(tokens(html or ""))
     wanted = element.split(".")
     has_it = any(kind == "open" and [name, *rest.split()] == wanted for kind, name, rest in read)
+    own_header = has_it and (wanted[0] in ("article", "main") or not MAIN_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(wanted[1:]))))
     blocks: list[str] = []
     block: list[str] = []
     path: list[tuple[str, bool, bool]] = []  # element, inside the wanted one, inside an aside
@@ -154,7 +163,9 @@ def main_text(html: str | None, element: str) -> str:
         elif name == "br":
             block.append(" ")
         if kind == "open" and name not in EMPTY:
-            path.append((name, inside or [name, *rest.split()] == wanted, aside or _is_aside(name, rest)))
+            # a page's header is no part of its text; an article's is
+            boilerplate = _is_aside(name, rest) or name == "header" and not (inside and own_header)
+            path.append((name, inside or [name, *rest.split()] == wanted, aside or boilerplate))
         elif kind == "close" and any(name == p[0] for p in path):
             while path.pop()[0] != name:
                 pass

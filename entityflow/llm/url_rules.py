@@ -3,12 +3,14 @@
 Spark's FP-growth finds combinations of URL tokens (words of host, path and query) that
 often occur with unwanted pages. A combination becomes a blocking rule if it has enough
 ``SUPPORT`` among the labelled URLs and enough ``CONFIDENCE``, and if no smaller combination
-within it is at least as sure. The support also bounds the number of rules, whatever the
+within it is at least as sure. Tokens that only ever occur together count as one, so that a
+long URL that many pages share does not yield every part of itself. The support also bounds the number of rules, whatever the
 size of the corpus, so that an inverted index from token to rules fits every executor.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -17,11 +19,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entityflow.session import cut_lineage
+
 SUPPORT = 0.002
 #: Fewer URLs than this are no evidence, however few are labelled.
 LEAST_URLS = 10
 CONFIDENCE = 0.5
-MOST_TOKENS = 4
 #: Stands for "unwanted" among a URL's tokens; no token has white space.
 _UNWANTED = "is unwanted"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,22 +69,34 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda word: word != ""))
 
 
+def token_groups(rows: DataFrame, least: int) -> dict[str, frozenset[str]]:
+    """Tokens that ``least`` of the rows (``row``, ``tokens``) have, those of exactly the same rows together under one of them.
+
+    Few enough to collect: a row has few tokens, and each of these is in a set share of all rows.
+    """
+    token = rows.select(F.explode("tokens").alias("token"), F.xxhash64("row").cast("decimal(38,0)").alias("row"))
+    seen = token.groupBy("token").agg(F.count("*").alias("n"), F.sum("row").alias("rows")).where(F.col("n") >= least)
+    together = seen.groupBy("n", "rows").agg(F.collect_set("token").alias("tokens"))
+    return {min(r.tokens): frozenset(r.tokens) for r in together.collect()}
+
+
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> dict[frozenset[str], float]:
     """Token combinations that block, with their confidence, from ``url`` and ``unwanted`` (1 or 0).
 
     Rows without url or label are left out; without unwanted rows there are no rules.
     """
     rows = labelled.where("url is not null and unwanted is not null")
-    marked = rows.select(
-        F.when(F.col("unwanted") == 1, F.array_append(url_tokens(F.col("url")), F.lit(_UNWANTED))).otherwise(url_tokens(F.col("url"))).alias("items")
-    )
     total, unwanted = rows.agg(F.count("*"), F.coalesce(F.sum("unwanted"), F.lit(0))).first()
     if not unwanted:
         return {}
-    least = max(support, LEAST_URLS / total)
-    model = FPGrowth(itemsCol="items", minSupport=min(least, 1.0), minConfidence=confidence).fit(marked)
-    found = model.associationRules.where((F.col("consequent")[0] == _UNWANTED) & (F.size("antecedent") <= MOST_TOKENS))
-    rules = {frozenset(r[0]): r[1] for r in found.select("antecedent", "confidence").collect()}
+    least = min(max(support, LEAST_URLS / total), 1.0)
+    read = cut_lineage(rows.select(url_tokens(F.col("url")).alias("tokens"), "unwanted", F.monotonically_increasing_id().alias("row")))
+    groups = token_groups(read, math.ceil(least * total))
+    known = F.array_intersect("tokens", F.lit(sorted(groups))) if groups else F.array().cast("array<string>")
+    items = F.when(F.col("unwanted") == 1, F.array_append(known, F.lit(_UNWANTED))).otherwise(known)
+    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence).fit(read.select(items.alias("items")))
+    found = model.associationRules.where(F.col("consequent")[0] == _UNWANTED)
+    rules = {frozenset().union(*(groups[t] for t in r[0])): r[1] for r in found.select("antecedent", "confidence").collect()}
     return {tokens: sure for tokens, sure in rules.items() if not any(other < tokens and rules[other] >= sure for other in rules)}
 
 

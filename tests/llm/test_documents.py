@@ -243,3 +243,11 @@ def test_jobs_run_over_odd_tables(spark, data_root):
         assert row.n_bytes == len(texts[row.doc_id])
         if not row.n_removed:
             assert row.kept_sha256 == hashlib.sha256(texts[row.doc_id]).hexdigest()
+
+
+def test_benchmark_in_parts_finds_the_same(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.01"
+    whole = jobs.find_benchmark_passages(spark, folder).collect()
+    monkeypatch.setattr(decontamination, "PART_CHARS", 2000)
+    assert sorted(map(str, jobs.find_benchmark_passages(spark, folder).collect())) == sorted(map(str, whole))
+    assert any(r.contaminated for r in whole)

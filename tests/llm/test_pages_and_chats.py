@@ -76,3 +76,28 @@ def test_formatted_turns_can_be_read_back(spark):
     assert [tuple(t) for t in row.turns] == [(r or "", t or "") for r, t in turns for _ in range(2)]
     assert row.loss == turns[1][1] * 2
     assert chat.format_conversations(events.limit(0)).isEmpty()
+
+
+def test_which_part_of_a_page_is_its_text():
+    def text(html):
+        return page_text.main_text(html, page_text.main_element(page_text.skeleton(html).split()))
+
+    article = "<article><header><h1>Title</h1></header><h2 id='comments-on-economy'>Comments on economy</h2><p>One<p>Two</article>"
+    assert text(f"<body><header><p>Site</p></header>{article}<article class='teaser'><p>Read this</p></article></body>") == "Title\n\nComments on economy\n\nOne\n\nTwo"
+    teasers = "<article class='teaser'><p>a</p><p>b</p></article>" * 3
+    assert text(f"<body>{teasers}{article}</body>").startswith("Title")
+    assert text("<body><header><p>Site</p></header><p>One</p><p>Two</p><footer>me</footer></body>") == "One\n\nTwo"
+
+
+def test_long_groups_fold():
+    group = [f"t{k}" for k in range(40)]
+    assert page_text.fold(group * 5 + ["end"]) == [f"{t}+" for t in group] + ["end"]
+
+
+def test_rules_of_many_tokens_are_mined(spark):
+    long = "/".join(f"part{chr(97 + k)}" for k in range(26))
+    rows = [(f"http://bad.example/{long}/{k}", 1) for k in range(40)] + [(f"http://good{k % 7}.example/page/{k}", 0) for k in range(300)]
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "url string, unwanted int"))
+    assert {"bad", *long.split("/")} in [set(tokens) for tokens in mined]
+    urls = spark.createDataFrame([(1, f"http://bad.example/{long}/new"), (2, "http://good1.example/page/new")], "page_id int, url string")
+    assert [r.verdict for r in url_rules.judge_urls(urls, [], mined).orderBy("page_id").collect()] == ["block", "allow"]
