@@ -141,12 +141,14 @@ def benchmark_hits(text: Column, benchmark: DataFrame, window: int = WINDOW_WORD
     @F.arrow_udf(HITS)
     def hits(texts: pa.Array) -> pa.Array:
         data = texts.to_pylist()
-        matches: list[list] = [[] for _ in data]
-        for part in shared.value:
+        sizes, matches = [0] * len(data), [[] for _ in data]
+        for part in shared.value:  # one at least
             scanner = _scanner(part, window)
-            for text, found in zip(data, matches, strict=True):
-                found += scanner.find(words((text or "").encode()))
-        return pa.array([report(t, len(words((t or "").encode())), found) for t, found in zip(data, matches, strict=True)], kind)
+            for k, text in enumerate(data):
+                found = words((text or "").encode())
+                sizes[k] = len(found)
+                matches[k] += scanner.find(found)
+        return pa.array(list(map(report, data, sizes, matches)), kind)
 
     return hits(text)
 
