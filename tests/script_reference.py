@@ -4,11 +4,10 @@ brute-force reference for the Spark jobs (practical only for small tables)."""
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections import defaultdict
 
-from entityflow.functions.commands import parse_command
-
 LOOKUPS = ("Lookup", "Customer", "Owner")
 OPTIONS = ("Picklist", "State", "Status")
 STRINGS = ("String", "Memo", "EntityName", "Uniqueidentifier")
@@ -16,6 +15,65 @@ NUMBERS = ("Double", "Decimal", "Money")
 INSTANT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$")
 
 
+NUMBER = re.compile(r"""("(?:[^"\\]|\\.)*")|(-?[0-9][0-9.eE+-]*)""")
+
+
+def _refuse(name):
+    raise ValueError(name)
+
+
+def _compact(value):
+    """JSON text without insignificant white space, numbers as written."""
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return re.sub(r'"\\u0000([^"]*)"', r"\1", text)
+
+
+def _string(value):
+    """The value if it is a string (numbers carry a zero character in front)."""
+    return value if isinstance(value, str) and not value.startswith("\0") else None
+
+
+def parse_command(text):
+    """A command's fields; numbers are marked in the text before it is read, so that they stay as written."""
+    nothing = dict.fromkeys(["action", "entity", "id", "refid", "description", "attributes", "context"])
+    try:
+        json.loads(text, parse_constant=_refuse)
+        command = json.loads(NUMBER.sub(lambda m: m[1] or f'"\\u0000{m[2]}"', text))
+    except (TypeError, ValueError):
+        command = None
+    if not isinstance(command, dict):
+        return {**nothing, "parsed": False, "ignore": False, "has_attributes": False}
+    fields = {name: _string(command.get(name)) for name in nothing}
+    if fields["action"] is not None:
+        fields["action"] = fields["action"].strip().lower()
+    if fields["entity"] is not None:
+        fields["entity"] = fields["entity"].strip()
+    attributes, context = command.get("attributes"), command.get("context")
+    entries = []
+    for key, value in attributes.items() if isinstance(attributes, dict) else ():
+        number = isinstance(value, str) and value.startswith("\0")
+        kind = "number" if number else {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}[type(value)]
+        told = {"number": lambda v: v[1:], "string": str, "boolean": lambda v: str(v).lower()}.get(kind, lambda v: None)(value)
+        entries.append(
+            {
+                "key": key,
+                "json": _compact(value),
+                "jtype": kind,
+                "text": told,
+                "obj_id": _string(value.get("id")) if kind == "object" else None,
+                "obj_target": _string(value.get("target")) if kind == "object" else None,
+                "integral": number and told.lstrip("-").isdigit(),
+            }
+        )
+    return fields | {
+        "parsed": True,
+        "ignore": command.get("ignore") is True,
+        "has_attributes": isinstance(attributes, dict),
+        "attributes": entries if isinstance(attributes, dict) else None,
+        "context": _compact(context) if isinstance(context, dict) else None,
+    }
+
+
 def create_id(script_id, seq):
     h = hashlib.md5(f"{script_id}:{seq}".encode()).hexdigest()
     return f"{h[0:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:32]}"

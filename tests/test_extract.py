@@ -225,6 +225,38 @@ def test_export_entities_writes_one_file_per_entity(spark, world, scratch):
         assert lines[0].split(",") == sorted(lines[0].split(","))
 
 
+def _lines(path):
+    with open(path, encoding="utf-8", newline="") as f:
+        return f.read().split("\n")[:-1]
+
+
+def test_key_files_and_keyed_export(spark, world, scratch):
+    tables, _, _, decoded, keys = world
+    account = [d["record_id"] for d in decoded if (d["org"], d["entity"]) == ("alderprod", "account")]
+    ids = [i for i in account if i is not None]
+    with open(f"{scratch}/account.keys", "w", encoding="utf-8") as f:
+        f.write("a key file of an earlier run\n")
+    assert_same_bag(extract_jobs.write_entity_keys(spark, tables, target=scratch).collect(), [dict(record_id=i) for i in ids])
+    assert sorted(_lines(f"{scratch}/account.keys")) == sorted(ids)
+    kept = [k["line"] for k in kept_keys(keys, "alderprod", "account")]
+    found = sorted(i for i in ids if i in set(kept))
+    row = extract_jobs.export_by_key_file(spark, tables, target=scratch).first()
+    assert row.asDict() == dict(entity="account", keys=len(kept), distinct_keys=len(set(kept)), rows=len(found))
+    header, *lines = _lines(f"{scratch}/account.csv")
+    place = header.split(",").index("accountid")
+    assert place == 0 and [line.split(",")[place] for line in lines] == found
+
+
+def test_progress_reports(spark, world, scratch):
+    tables, _, _, decoded, _ = world
+    total = sum((d["org"], d["entity"]) == ("alderprod", "task") for d in decoded)
+    for every in (7, total, total + 1):
+        expected = [dict(rows_seen=n, final=False) for n in range(every, total + 1, every)] + [dict(rows_seen=total, final=True)]
+        assert_same_bag(extract_jobs.observe_progress(spark, tables, every=every, target=scratch).collect(), expected)
+    rows = spark.read.parquet(scratch).select("shard", "page_no", "position", "record_id").collect()
+    assert_same_bag(rows, [{k: d[k] for k in ("shard", "page_no", "position", "record_id")} for d in decoded if (d["org"], d["entity"]) == ("alderprod", "task")])
+
+
 def test_export_quarantines_every_bad_fetch_of_its_entities(spark, world, scratch):
     tables, cat, pages, _, _ = world
     names = set(selected(cat, "alderprod", extract_jobs.EXPORT_PATTERNS))

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import json
 import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
@@ -16,6 +17,7 @@ from entityflow.plans.sinks import ordered_part_names, write_lines
 from entityflow.sources.metadata import Catalog
 from entityflow.sources.tables import read_table
 from tests.helpers import assert_same_bag
+from tests.typed_reference import columns
 
 ORG = "cedarprod"
 
@@ -220,6 +222,65 @@ def test_load_replica_numbers_one_typed_row_per_id(spark, world, scratch):
         assert by_id[rej.record_id][rej.attribute] is None
 
 
+def _values(record):
+    return {e["key"]: {k: e[k] for k in ("kind", "text", "type", "target")} for e in record["attributes"]}
+
+
+def test_projections(spark, world):
+    tables, attrs, _, cur = world
+    named = [dict(record_id=r["record_id"], attrs={k: v for k, v in _values(r).items() if k in jobs.SELECT_NAMES}) for r in cur["contact"]]
+    assert_same_bag(jobs.select_columns(spark, tables).collect(), named)
+    readable = {a["attribute"] for a in retrievable(attrs, "account")}
+    default = [dict(record_id=r["record_id"], attrs={k: v for k, v in _values(r).items() if k in readable}) for r in cur["account"]]
+    assert_same_bag(jobs.select_retrievable(spark, tables).collect(), default)
+
+
+def test_formatted_values(spark, world):
+    tables, attrs, _, cur = world
+    shown = [a["attribute"] for a in retrievable(attrs, "contact") if a["type"] in ("Picklist", "State", "Status", "Money", "Boolean", "DateTime")]
+    expected = [
+        {"contactid": (last(r["attributes"], "contactid") or {"text": None})["text"], **{f"{n}_fV": display(r, n) for n in shown}}
+        for r in cur["contact"]
+    ]
+    assert_same_bag(jobs.formatted_values(spark, tables).collect(), expected)
+
+
+def test_apply_mapping(spark, world):
+    tables, attrs, _, cur = world
+    mine = [a for a in attrs if a["entity"] == "account"]
+    expected = []
+    for r in cur["account"]:
+        typed = columns(mine, _values(r), {f["key"]: f["value"] for f in r["formatted"]}, literal_targets=True)
+        expected.append({name: value for name, (_, value) in typed.items()})
+    assert_same_bag(jobs.apply_mapping(spark, tables).collect(), expected)
+
+
+def test_processors_change_rows_and_lines(spark, world, scratch):
+    tables, attrs, _, cur = world
+    names = [a["attribute"] for a in retrievable(attrs, "contact")]
+    expected = []
+    for r in cur["contact"]:
+        mail = (last(r["attributes"], "emailaddress1") or {"text": None})["text"]
+        if mail:
+            found = [last(r["attributes"], n) for n in names]
+            line = ",".join("" if e is None or e["kind"] == "unset" else clean(e["text"] or "") for e in found)
+            expected.append(dict(record_id=r["record_id"], line=line, email_normalized=mail.strip(" ").lower()))
+    got = jobs.record_processor(spark, tables).collect()
+    assert_same_bag(got, expected, ["record_id", "line", "email_normalized"])
+    assert len({r.idx for r in got}) == len(got) and max(r.idx for r in got) < len(cur["contact"])
+    # a processor may add rows, and sees only those left by drop and take
+    twice = jobs.record_processor(spark, tables, drop=5, take=3, processor=lambda rows: rows.union(rows)).collect()
+    assert sorted(r.idx for r in twice) == [5, 5, 6, 6, 7, 7]
+
+    lines = jobs.output_processor(spark, tables, target=f"{scratch}/lines").collect()
+    told = Counter((r.record_id, json.dumps(json.loads(r.line), sort_keys=True)) for r in lines)
+    assert told == Counter(
+        (r["record_id"], json.dumps(({"id": r["record_id"]} if r["record_id"] is not None else {}) | {"values": {k: v["text"] for k, v in _values(r).items()}}, sort_keys=True))
+        for r in cur["contact"]
+    )
+    assert Counter(r.value for r in spark.read.text(f"{scratch}/lines").collect()) == Counter(r.line for r in lines)
+
+
 def test_check_constraints(spark, world):
     tables, attrs, _, cur = world
     limits = {(a["entity"], a["attribute"]): a for a in attrs}

@@ -53,6 +53,53 @@ def test_validate_commands(spark, world):
     assert_same_bag(jobs.validate_commands(spark, tables).collect(), expected)
 
 
+def test_read_commands(spark, world):
+    tables, _, validated, _ = world
+    told = ["parsed", "action", "entity", "id", "refid", "description", "ignore", "context"]
+    expected = [
+        dict(script_id=k[0], seq=k[1], attributes={e["key"]: e["json"] for e in c["attributes"]} if c["has_attributes"] else None, **{n: c[n] for n in told})
+        for k, c in validated.items()
+    ]
+    assert_same_bag(jobs.read_commands(spark, tables).collect(), expected)
+
+
+def test_numbers_and_texts_of_commands_stay_as_written(spark, scratch):
+    # made-up lines: numbers that a reader would rewrite, and JSON that isn't an object
+    lines = ['{"action":" Update ","attributes":{"a": 1.50, "b": [1e3, {"c" : "\\u00e9 1.0"}], "a": -0}, "id": 7, "ignore": "yes"}', "[1]", '{"a":NaN}', "", None, '{"context": {}}']
+    spark.createDataFrame([("s", k, line) for k, line in enumerate(lines)], "script_id string, seq bigint, command string").write.parquet(f"{scratch}/script_lines.parquet")
+    got = {r.seq: r for r in jobs.read_commands(spark, scratch).collect()}
+    assert got[0].attributes == {"a": "-0", "b": '[1e3,{"c":"é 1.0"}]'}
+    assert (got[0].action, got[0].id, got[0].ignore) == ("update", None, False)
+    assert [got[k].parsed for k in range(6)] == [True, False, False, False, False, True] and got[5].context == "{}"
+
+
+def test_checks_of_single_values(spark, world):
+    """Unknown attributes, option codes, lookup targets and writable values of all commands, valid or not."""
+    tables, rcat, validated, _ = world
+    unknown, codes, targets, writable = [], [], [], []
+    for (script, seq), c in validated.items():
+        if c["entity"] not in rcat.entities or not c["has_attributes"]:
+            continue
+        for e in c["attributes"]:
+            place = dict(script_id=script, seq=seq, attribute=e["key"])
+            attr = rcat.attrs.get((c["entity"], e["key"]))
+            if attr is None:
+                unknown.append(place | {"entity": c["entity"]})
+                continue
+            writable.append(place | {"valid": ref.valid(e, attr, rcat, c["entity"])})
+            if attr["type"] in ref.OPTIONS and e["jtype"] == "string":
+                code = rcat.first.get((c["entity"], e["key"], e["text"]))
+                choices = ",".join(rcat.labels[(c["entity"], e["key"])]) if code is None else None
+                codes.append(place | dict(label=e["text"], code=code, choices=choices))
+            if attr["type"] in ref.LOOKUPS:
+                targets.append(place | dict(zip(["status", "id", "target"], ref.lookup(e, attr))))
+    assert unknown and codes and targets and writable
+    assert_same_bag(jobs.find_unknown_attributes(spark, tables).collect(), unknown)
+    assert_same_bag(jobs.label_to_code(spark, tables).collect(), codes)
+    assert_same_bag(jobs.resolve_lookup_target(spark, tables).collect(), targets)
+    assert_same_bag(jobs.coerce_values(spark, tables).collect(), writable)
+
+
 def test_resolve_refids(spark, world):
     tables, rcat, validated, _ = world
     expected = []
