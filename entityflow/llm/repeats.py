@@ -10,7 +10,8 @@ with a smaller id. The search is exact and never reads two documents side by sid
    put in order column by column: each round adds one symbol of every surrounding at
    once and refines the order and the lengths of common strings, to the left and to the
    right of the anchor. After the last round, two surroundings share a string if their
-   places to the left and to the right agree.
+   places to the left and to the right agree. A passage that very many documents have gives
+   equal surroundings; only the first document's stay in memory while the others pass by.
 3. *Cutting.* The places of repeated strings go back to their documents.
 
 A suffix array over whole documents built this way would need as many rounds as the
@@ -20,6 +21,8 @@ longest document has bytes; here the rounds end at ``LENGTH`` - ``ANCHOR``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ BUCKETS = 4
 BUCKET_BYTES = 4 << 20
 #: Surroundings of about so many anchors are put in order together.
 AT_A_TIME = 1 << 15
+#: Once a bucket has so many surroundings, copies of one are settled before more are read.
+HELD = 1 << 18
 #: Bits of an anchor's hash that tell it from others in its bucket.
 KEY_BITS = 40
 #: Bytes hashed at a time (fits a processor's cache).
@@ -229,25 +234,35 @@ def repeated_windows(keys: np.ndarray, docs: np.ndarray, columns: np.ndarray) ->
     return found
 
 
-def marked_strings(keys: np.ndarray, docs: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """As ``repeated_windows``, for surroundings as rows, where copies of a whole one are common.
-
-    All strings of a copy are repeated if its document isn't the first with it, so only the
-    first of each group of equal surroundings has to be sorted by columns.
-    """
+def later_copies(keys: np.ndarray, docs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which surroundings (as rows) equal those of the same anchor in a document with a smaller id."""
     words = rows.view("<u8").reshape(len(rows), -1)
     mixed = keys.astype(np.uint64)
     for k in range(words.shape[1]):
         mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + words[:, k]
     order = np.lexsort((docs, mixed))
-    starts = np.append(True, mixed[order][1:] != mixed[order][:-1])
+    starts = np.append(True, mixed[order][1:] != mixed[order][:-1])[: len(order)]
     first = np.empty(len(rows), np.int64)
     first[order] = order[np.flatnonzero(starts)][np.cumsum(starts) - 1]
-    copy = (docs[first] < docs) & (words == words[first]).all(axis=1) & (keys == keys[first])
-    found = np.zeros(len(rows), np.int64)
-    inside = rows >= 0
+    return (docs[first] < docs) & (words == words[first]).all(axis=1) & (keys == keys[first])
+
+
+def all_strings(rows: np.ndarray) -> np.ndarray:
+    """The strings that surroundings have room for, as in ``repeated_windows``."""
+    found, inside = np.zeros(len(rows), np.int64), rows >= 0
     for before in range(REACH + 1):  # a string is there if its first and last bytes are
-        found |= (copy & inside[:, REACH - before] & inside[:, REACH - before + LENGTH - 1]).astype(np.int64) << before
+        found |= (inside[:, REACH - before] & inside[:, REACH - before + LENGTH - 1]).astype(np.int64) << before
+    return found
+
+
+def marked_strings(keys: np.ndarray, docs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """As ``repeated_windows``, for surroundings as rows, where copies of a whole one are common.
+
+    All strings of a copy are repeated if its document isn't the first with it, so only the
+    first of each group of equal surroundings has to be sorted by columns.
+    """
+    copy = later_copies(keys, docs, rows)
+    found = np.where(copy, all_strings(rows), 0)
     alone = np.flatnonzero(~copy)
     found[alone] = repeated_windows(keys[alone], docs[alone], np.ascontiguousarray(rows[alone].T))
     return found
@@ -261,20 +276,68 @@ def _slices(keys: np.ndarray, most: int) -> Iterator[np.ndarray]:
     return iter(np.split(order, cuts[1:]))
 
 
+class Surroundings(NamedTuple):
+    """Anchors with the bytes around them: ``sizes`` bytes each, the anchor ``before`` bytes in."""
+
+    keys: np.ndarray
+    docs: np.ndarray
+    places: np.ndarray
+    before: np.ndarray
+    sizes: np.ndarray
+    around: np.ndarray
+
+    @classmethod
+    def read(cls, packed: tuple) -> Surroundings:
+        around = pa.decompress(packed[6], packed[7], "zstd", asbytes=True)
+        return cls(*map(_unpack, packed[1:6]), np.frombuffer(around, np.uint8))
+
+    @classmethod
+    def joined(cls, parts: list[Surroundings]) -> Surroundings:
+        return parts[0] if len(parts) == 1 else cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def rows(self, some: np.ndarray) -> np.ndarray:
+        """The chosen ones as rows of ``REACH`` + ``LENGTH`` symbols, -1 outside the text."""
+        sizes, begins = self.sizes[some], (np.cumsum(self.sizes) - self.sizes)[some]
+        rows = np.full((len(some), REACH + LENGTH), -1, np.int16)
+        row = np.repeat(np.arange(len(some), dtype=np.int32), sizes)
+        inside = np.arange(len(row), dtype=np.int64) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        rows[row, inside + np.repeat(REACH - self.before[some], sizes)] = self.around[inside + np.repeat(begins, sizes)]
+        return rows
+
+    def only(self, kept: np.ndarray) -> Surroundings:
+        """Those for which ``kept`` is true."""
+        return Surroundings(*(column[kept] for column in self[:5]), self.around[np.repeat(kept, self.sizes)])
+
+    def marks(self, some: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+        kept = some[found != 0]
+        return pa.record_batch([pa.array(self.docs[kept]), pa.array(self.places[kept].astype(np.int32)), pa.array(found[found != 0])], ["doc_id", "place", "strings"])
+
+
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From surroundings sorted by bucket, (doc_id, place, strings) where a string is repeated."""
-    for packed in _buckets(batches):
-        keys, docs, places, before, sizes = (np.concatenate([_unpack(row[k]) for row in packed]) for k in range(1, 6))
-        around = np.frombuffer(b"".join([pa.decompress(row[6], row[7], "zstd", asbytes=True) for row in packed]), np.uint8)
-        begins = np.cumsum(sizes) - sizes
-        for some in _slices(keys, AT_A_TIME):
-            rows = np.full((len(some), REACH + LENGTH), -1, np.int16)
-            row = np.repeat(np.arange(len(some), dtype=np.int32), sizes[some])
-            inside = np.arange(len(row), dtype=np.int64) - np.repeat(np.cumsum(sizes[some]) - sizes[some], sizes[some])
-            rows[row, inside + np.repeat(REACH - before[some], sizes[some])] = around[inside + np.repeat(begins[some], sizes[some])]
-            found = marked_strings(keys[some], docs[some], rows)
-            kept = some[found != 0]
-            yield pa.record_batch([pa.array(docs[kept]), pa.array(places[kept].astype(np.int32)), pa.array(found[found != 0])], ["doc_id", "place", "strings"])
+    packed = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for _, rows in groupby(packed, lambda row: row[0]):
+        parts: list[Surroundings] = []
+        held, most = 0, HELD
+        for row in rows:
+            parts.append(Surroundings.read(row))
+            held += len(parts[-1].keys)
+            if held < most:
+                continue
+            # What equals an earlier document's surroundings is repeated whole, and tells nothing about others.
+            bucket = Surroundings.joined(parts)
+            first = np.ones(held, bool)
+            for some in _slices(bucket.keys, AT_A_TIME):
+                symbols = bucket.rows(some)
+                copy = later_copies(bucket.keys[some], bucket.docs[some], symbols)
+                first[some[copy]] = False
+                yield bucket.marks(some[copy], all_strings(symbols[copy]))
+            parts = [bucket.only(first)]
+            held = len(parts[0].keys)
+            most = max(HELD, 2 * held)
+        bucket = Surroundings.joined(parts)
+        for some in _slices(bucket.keys, AT_A_TIME):
+            yield bucket.marks(some, marked_strings(bucket.keys[some], bucket.docs[some], bucket.rows(some)))
 
 
 def covered_runs(places: np.ndarray, strings: np.ndarray) -> list[tuple[int, int]]:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -123,6 +124,27 @@ def test_repeats_keep_rows_without_id(spark):
     assert {(r.doc_id, len(r.cut.kept)) for r in repeats.without_repeats(rows).collect()} == {(None, 80), (1, 80), (2, 0)}
 
 
+def test_copies_settled_early_leave_the_marks_as_they_are(monkeypatch):
+    draw = random.Random(8)
+    passage = " ".join(draw.choice(WORDS) + str(draw.randrange(99)) for _ in range(40))
+    # Made up: one passage in all documents, in falling and rising order of ids, with ends of their own.
+    held = [(i * 37 % 101, f"{draw.randrange(4)} {passage} {draw.choice(WORDS)}{draw.randrange(3)} {passage[: draw.randrange(200)]}") for i in range(101)]
+    packed = []
+    for start in range(0, len(held), 7):
+        ids, texts = zip(*held[start : start + 7], strict=True)
+        keys = repeats.anchors([t.encode() for t in texts], 3)[0].view("int64").tolist()
+        batch = pa.record_batch([pa.array(ids), pa.array(texts), pa.array([keys] * len(ids))], ["doc_id", "text", "anchors"])
+        packed += [row for found in repeats._surroundings(3)(iter([batch])) for row in found.to_pylist()]
+    rows = pa.RecordBatch.from_pylist(sorted(packed, key=lambda row: row["bucket"]))
+
+    def marks():
+        return sorted(tuple(row.values()) for found in repeats._marks(iter([rows])) for row in found.to_pylist())
+
+    whole = marks()
+    monkeypatch.setattr(repeats, "HELD", 50)
+    assert marks() == whole and len(whole) > 1000
+
+
 @pytest.fixture(scope="module")
 def model_path():
     folder = os.environ.get("TOKENIZER_DIR")
